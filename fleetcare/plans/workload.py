@@ -464,3 +464,157 @@ def workload_forecast_from(trace: DataFrame, horizon: int = 4, origin: str = WEE
 
 def workload_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload_forecast_from(_trace(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement computes the same result as the job of the matching name from the raw input
+# tables, registered as views under their names. Tests compare the two.
+
+EXECUTION_DETAILS_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log)
+SELECT CAST(start_time AS DATE) AS log_date, statement_text, application, database_id, database_name,
+       host_name, login_name, os_user, object_name, server_name,
+       min(start_time) AS start_time, max(end_time) AS end_time,
+       CAST(sum(duration_us) AS DOUBLE) / 1000 AS duration_ms,
+       avg(duration_us / 1000.0) AS avg_duration_ms,
+       CAST(sum(reads) AS BIGINT) AS read_count, CAST(sum(writes) AS BIGINT) AS write_count,
+       CAST(sum(cpu_ms) AS BIGINT) AS cpu_ms, CAST(sum(row_count) AS BIGINT) AS row_count,
+       count(*) AS exec_count
+FROM ex
+GROUP BY ALL
+"""
+
+EXECUTION_SUMMARY_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log)
+SELECT CAST(start_time AS DATE) AS log_date, object_name, application, database_id, database_name,
+       avg(duration_us) AS avg_duration, avg(reads) AS avg_reads, avg(writes) AS avg_writes,
+       avg(cpu_ms) AS avg_cpu, CAST(sum(row_count) AS BIGINT) AS row_count, count(*) AS exec_count
+FROM ex
+GROUP BY ALL
+"""
+
+APPLICATION_COST_SHARE_SQL = r"""
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+per AS (
+  SELECT CAST(start_time AS DATE) AS day, database_name,
+         coalesce(lower(regexp_replace(application, '^\s+|\s+$', '', 'g')), '(none)') AS application,
+         CAST(sum(cpu_ms) AS BIGINT) AS cpu_ms
+  FROM ex GROUP BY ALL)
+SELECT day, database_name, application, cpu_ms,
+       CASE WHEN sum(cpu_ms) OVER (PARTITION BY day, database_name) <> 0
+            THEN cpu_ms / sum(cpu_ms) OVER (PARTITION BY day, database_name) END AS share
+FROM per
+"""
+
+DATABASE_ACTIVITY_RANK_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+per AS (
+  SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, database_name,
+         CAST(sum(cpu_ms) AS BIGINT) AS cpu_ms, count(*) AS executions
+  FROM ex GROUP BY ALL)
+SELECT month, database_name, cpu_ms, executions,
+       CAST(dense_rank() OVER (PARTITION BY month ORDER BY cpu_ms DESC NULLS LAST) AS INTEGER) AS rank
+FROM per
+"""
+
+WORKLOAD_HEATMAP_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log)
+SELECT database_name, CAST(isodow(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS executions, CAST(sum(cpu_ms) AS BIGINT) AS cpu_ms, avg(duration_us) AS avg_duration_us
+FROM ex GROUP BY ALL
+"""
+
+LOGIN_ACTIVITY_DAILY_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log)
+SELECT lower(login_name) AS login_name, CAST(start_time AS DATE) AS day, count(*) AS executions,
+       count(DISTINCT database_name) AS databases, count(DISTINCT lower(host_name)) AS hosts,
+       CAST(sum(cpu_ms) AS BIGINT) AS cpu_ms
+FROM ex GROUP BY ALL
+"""
+
+LATE_ARRIVAL_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+lag AS (
+  SELECT server_name, CAST(start_time AS DATE) AS start_date,
+         CAST(floor((epoch_us(captured_at) - epoch_us(coalesce(end_time, start_time))) / 1000000.0) AS BIGINT) AS lag
+  FROM ex)
+SELECT server_name, start_date, count(*) AS executions,
+       CAST(sum(CASE WHEN lag > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+       max(lag) AS max_lag_s,
+       sum(CASE WHEN lag > 3600 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM lag GROUP BY ALL
+"""
+
+DURATION_PERCENTILES_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+calls AS (
+  SELECT database_name, object_name, CAST(date_trunc('month', start_time) AS DATE) AS month, duration_us
+  FROM ex WHERE object_name IS NOT NULL AND duration_us IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY database_name, object_name, month ORDER BY duration_us) AS r,
+         count(*) OVER (PARTITION BY database_name, object_name, month) AS n
+  FROM calls)
+SELECT database_name, object_name, month, n,
+       max(CASE WHEN r = (n * 50 + 99) // 100 THEN duration_us END) AS p50_us,
+       max(CASE WHEN r = (n * 95 + 99) // 100 THEN duration_us END) AS p95_us,
+       max(CASE WHEN r = (n * 99 + 99) // 100 THEN duration_us END) AS p99_us,
+       max(duration_us) AS max_us
+FROM ranked GROUP BY database_name, object_name, month, n
+"""
+
+DURATION_ANOMALIES_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+calls AS (
+  SELECT trace_id, database_name, object_name, start_time, duration_us, CAST(start_time AS DATE) AS d
+  FROM ex WHERE object_name IS NOT NULL AND duration_us IS NOT NULL),
+base AS (
+  SELECT c.trace_id, avg(h.duration_us) AS m, stddev_pop(h.duration_us) AS s, count(*) AS n
+  FROM calls c JOIN calls h
+    ON h.database_name = c.database_name AND h.object_name = c.object_name
+   AND h.d >= c.d - 28 AND h.d <= c.d - 1
+  GROUP BY c.trace_id)
+SELECT c.trace_id, c.database_name, c.object_name, c.start_time, c.duration_us,
+       b.m AS baseline_mean, b.s AS baseline_std, b.n AS baseline_n
+FROM calls c JOIN base b USING (trace_id)
+WHERE b.n >= 30 AND c.duration_us > b.m + 3 * b.s
+"""
+
+CONCURRENCY_PEAK_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log WHERE end_time IS NOT NULL),
+iv AS (SELECT server_name, start_time, end_time FROM ex WHERE end_time > start_time),
+days AS (
+  SELECT DISTINCT server_name, CAST(g.d AS DATE) AS day
+  FROM iv, LATERAL (SELECT unnest(generate_series(CAST(start_time AS DATE),
+                                                  CAST(end_time - INTERVAL 1 MICROSECOND AS DATE),
+                                                  INTERVAL 1 DAY)) AS d) g),
+ev AS (
+  SELECT server_name, start_time AS t, 1 AS delta FROM iv
+  UNION ALL SELECT server_name, end_time, -1 FROM iv
+  UNION ALL SELECT server_name, CAST(day AS TIMESTAMP), 0 FROM days),
+run AS (
+  SELECT server_name, t, CAST(t AS DATE) AS day,
+         sum(delta) OVER (PARTITION BY server_name ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM ev),
+inday AS (SELECT r.* FROM run r JOIN days d USING (server_name, day)),
+peak AS (SELECT server_name, day, max(running) AS peak_running FROM inday GROUP BY ALL)
+SELECT p.server_name, p.day, CAST(p.peak_running AS BIGINT) AS peak_running, min(i.t) AS peak_at
+FROM peak p JOIN inday i ON i.server_name = p.server_name AND i.day = p.day AND i.running = p.peak_running
+GROUP BY ALL
+"""
+
+WORKLOAD_FORECAST_SQL = """
+WITH ex AS (SELECT DISTINCT ON (trace_id) * FROM trace_log),
+weekly AS (
+  SELECT database_name, CAST(date_diff('day', DATE '2025-06-30', CAST(date_trunc('week', start_time) AS DATE)) / 7 AS BIGINT) AS x,
+         count(*) AS y
+  FROM ex GROUP BY ALL),
+span AS (SELECT database_name, min(x) AS x0, max(x) AS x1 FROM weekly GROUP BY ALL HAVING max(x) - min(x) + 1 >= 3),
+filled AS (
+  SELECT s.database_name, g.x, coalesce(w.y, 0) AS y, s.x1
+  FROM span s, LATERAL (SELECT unnest(generate_series(s.x0, s.x1)) AS x) g
+  LEFT JOIN weekly w ON w.database_name = s.database_name AND w.x = g.x),
+fit AS (SELECT database_name, max(x1) AS x1, regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM filled GROUP BY ALL)
+SELECT database_name, CAST(DATE '2025-06-30' + CAST(7 * h.x AS INTEGER) AS DATE) AS week_start,
+       a + b * h.x AS forecast, b AS slope, a AS intercept
+FROM fit, LATERAL (SELECT unnest(generate_series(x1 + 1, x1 + 4)) AS x) h
+"""
