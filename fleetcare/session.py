@@ -50,3 +50,37 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/fleetcare/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by the few jobs that run pandas
+    code in tasks): zip it once per session into the shared folder and add it as a Python
+    file, which Spark distributes to every executor."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_fleetcare_shipped", False):
+        return
+    try:
+        import pyspark.cloudpickle as cp
+        import fleetcare
+
+        cp.register_pickle_by_value(fleetcare)
+    except Exception:
+        pass
+    here = os.path.dirname(os.path.abspath(__file__))
+    target = f"{run_dir(spark, 'pyfiles')}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="fleetcare-zip-")
+    os.makedirs(local, exist_ok=True)
+    path = os.path.join(local, "fleetcare.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for root, _, names in os.walk(here):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(root, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(here)))
+    sc.addPyFile(path)
+    sc._fleetcare_shipped = True
