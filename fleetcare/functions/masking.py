@@ -25,22 +25,33 @@ def mask_text(c: str | Column, key: str) -> Column:
     """Mask each character of a text: an upper-case letter becomes a random upper-case ASCII
     letter, any other letter (caseless ones included) a lower-case one, an ASCII digit a
     digit; everything else stays. Character i draws from SHA-256(k:D:i), where D is the
-    value's own SHA-256, so the digest of the whole value is computed once per row."""
+    value's own SHA-256.
+
+    The prefix k:D: is computed once per value and zipped with the characters, so the lambda
+    never re-hashes the whole value; ASCII characters are classified by range comparisons and
+    only other characters fall back to Unicode category checks."""
     v = _col(c)
-    digest = F.sha2(v, 256)
     chars = F.regexp_extract_all(v, F.lit(r"(?s)."), 0)
-    prefix = F.concat(F.lit(f"{key}:"), digest, F.lit(":"))
-
-    def one(ch: Column, i: Column) -> Column:
-        r = hash60(F.concat(prefix, (i + 1).cast("string")))
+    prefix = F.concat(F.lit(f"{key}:"), F.sha2(v, 256), F.lit(":"))
+    pairs = F.arrays_zip(chars.alias("ch"), F.array_repeat(prefix, F.size(chars)).alias("p"))
+
+    def one(x: Column, i: Column) -> Column:
+        ch = x["ch"]
+        r = hash60(F.concat(x["p"], (i + 1).cast("string")))
+        upper = F.chr(F.lit(65) + F.pmod(r, F.lit(26)))
+        lower_ = F.chr(F.lit(97) + F.pmod(r, F.lit(26)))
+        digit = F.chr(F.lit(48) + F.pmod(r, F.lit(10)))
         return (
-            F.when(ch.rlike(r"^\p{Lu}$"), F.chr(F.lit(65) + F.pmod(r, F.lit(26))))
-            .when(ch.rlike(r"^\p{L}$"), F.chr(F.lit(97) + F.pmod(r, F.lit(26))))
-            .when(ch.rlike(r"^[0-9]$"), F.chr(F.lit(48) + F.pmod(r, F.lit(10))))
+            F.when((ch >= "a") & (ch <= "z"), lower_)
+            .when((ch >= "A") & (ch <= "Z"), upper)
+            .when((ch >= "0") & (ch <= "9"), digit)
+            .when(ch < "\u0080", ch)
+            .when(ch.rlike(r"^\p{Lu}$"), upper)
+            .when(ch.rlike(r"^\p{L}$"), lower_)
             .otherwise(ch)
         )
 
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(F.transform(chars, one), ""))
+    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(F.transform(pairs, one), ""))
 
 
 LONG_MAX = 9_223_372_036_854_775_807

@@ -41,6 +41,10 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def scratch(spark, tmp_path):
+    """A fresh folder for one test's writes."""
+    return str(tmp_path)
