@@ -8,7 +8,7 @@ Spark expressions (SHA-256 via ``sha2``), so they run inside generated code with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -84,3 +84,13 @@ def mask_decimal(c: str | Column, key: str, precision: int = 18, scale: int = 2)
     unscaled = (dec * F.lit(10 ** scale)).cast("long")
     masked = mask_integer(unscaled, key, largest=10 ** precision - 1)
     return (masked.cast(f"decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Per-character masks are CPU-bound. When a scan yields fewer partitions than the cluster
+    has cores (a few large files), spread the rows round-robin first; large inputs already
+    have enough partitions and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -95,6 +95,25 @@ def unused_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unused_layouts_from(_access(spark, tables_dir))
 
 
+def access_unknown_tables_from(access: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Tables named by the access log that the column catalog does not list (names compared
+    ignoring case): a foreign-key check of the access log against the catalog. One row per
+    such table with its distinct accesses and first and last access."""
+    from fleetcare.operators.constraints import foreign_key_orphans
+
+    keys = ["database_name", "schema_name", "table_name"]
+    a = normalised_accesses(access)
+    known = catalog.select(*[lower(k).alias(k) for k in keys])
+    orphans = foreign_key_orphans(a, known, keys)
+    return orphans.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("accesses"), F.min("accessed_at").alias("first_access"), F.max("accessed_at").alias("last_access")
+    )
+
+
+def access_unknown_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access_unknown_tables_from(_access(spark, tables_dir), read_table(spark, tables_dir, "catalog_columns"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _NORMALISED = """
@@ -136,3 +155,12 @@ SELECT database_name, schema_name, table_name, layout_name,
 FROM a WHERE layout_name IS NOT NULL GROUP BY ALL
 HAVING count(*) FILTER (WHERE kind = 'update') >= 1 AND count(*) FILTER (WHERE kind IN ('seek', 'scan', 'lookup')) = 0
 """
+
+ACCESS_UNKNOWN_TABLES_SQL = _NORMALISED + """
+SELECT database_name, schema_name, table_name, count(*) AS accesses, min(accessed_at) AS first_access, max(accessed_at) AS last_access
+FROM a
+WHERE database_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM catalog_columns c WHERE lower(c.database_name) = a.database_name
+                  AND lower(c.schema_name) = a.schema_name AND lower(c.table_name) = a.table_name)
+GROUP BY ALL
+"""

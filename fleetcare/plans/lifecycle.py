@@ -156,3 +156,41 @@ def clustered_layout_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'clustered_trace')}/trace_log"
     clustered_write(read_table(spark, tables_dir, "trace_log"), path, ["start_time", "trace_id"])
     return file_layout(spark, path)
+
+
+AUDIT_TABLE = "compaction_audit"
+AUDIT_SCHEMA = (
+    "id int, database_name string, table_name string, layout_name string, schema_name string, "
+    "run_at timestamp_ntz, status string, error_message string"
+)
+
+
+def compact_with_audit(store: TableStore, plan: list[dict], run_at, database: str, schema: str = "dbo", order_by: dict[str, list[str]] | None = None) -> DataFrame:
+    """Rewrite each planned table of ``store`` into ``target_files`` files (in key order when
+    ``order_by`` names keys for it) as a new generation, and append one audit row per table
+    with status 'ok' or 'failed' and the error. A failure is recorded and the other tables
+    still run. Audit ids continue the audit table's counter."""
+    import datetime as dt
+
+    spark = store.spark
+    rows = []
+    for p in plan:
+        name, target = p["table_name"], max(1, int(p.get("target_files") or 1))
+        try:
+            df = store.read(name)
+            keys = (order_by or {}).get(name)
+            out = df.repartitionByRange(target, *keys).sortWithinPartitions(*keys) if keys else df.repartition(target)
+            store.replace(name, out)
+            rows.append((database, name, "files", schema, "ok", None))
+        except Exception as e:  # recorded in the audit; the remaining tables still run
+            rows.append((database, name, "files", schema, "failed", f"{type(e).__name__}: {e}"[:4000]))
+    start = int(store.properties(AUDIT_TABLE).get("next_id", 1)) if store.exists(AUDIT_TABLE) else 1
+    at = run_at if isinstance(run_at, dt.datetime) else dt.datetime.fromisoformat(str(run_at))
+    audit = spark.createDataFrame(
+        [(start + i, d, t, lay, s, at, st, err) for i, (d, t, lay, s, st, err) in enumerate(rows)], AUDIT_SCHEMA
+    )
+    if store.exists(AUDIT_TABLE):
+        store.append(AUDIT_TABLE, audit, properties={"next_id": start + len(rows)})
+    else:
+        store.replace(AUDIT_TABLE, audit, properties={"next_id": start + len(rows)})
+    return store.read(AUDIT_TABLE)

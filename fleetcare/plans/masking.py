@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text
+from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text, spread_for_cpu
 from fleetcare.functions.names import fold, lower
 from fleetcare.sources.tables import read_table
 
@@ -20,7 +20,7 @@ KEY_COLUMNS = ("trace_id", "access_id", "c_custkey")
 
 def mask_text_columns_from(trace: DataFrame, key: str = MASK_KEY) -> DataFrame:
     """Login, OS user and host of every trace row, masked (repeats kept)."""
-    return trace.select(
+    return spread_for_cpu(trace.select("trace_id", "login_name", "os_user", "host_name")).select(
         "trace_id", mask_text("login_name", key).alias("login_name"),
         mask_text("os_user", key).alias("os_user"), mask_text("host_name", key).alias("host_name"),
     )
@@ -149,6 +149,8 @@ def masking_projection(df: DataFrame, table: str, rules: list[tuple[str, str, st
         else:
             by_col.pop(f.name, None)
             cols.append(F.col(f.name))
+    if any(k == "alphanumeric" for k in by_col.values()):
+        df = spread_for_cpu(df)
     return df.select(*cols), sorted(c.lower() for c in by_col)
 
 

@@ -90,15 +90,19 @@ def snapshot_read(spark: SparkSession, root: str, database: str, table: str) ->
     raise KeyError(table)
 
 
+def checksum_columns(df: DataFrame) -> list:
+    cols = [F.col(c) for c in df.columns]
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("h1"),
+        F.coalesce(F.sum(F.hash(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("h2"),
+    ]
+
+
 def checksum(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint of a multiset of rows: the row count and the sums of two
     independent 64-bit row hashes. One pass, no shuffle."""
-    cols = [F.col(c) for c in df.columns]
-    return df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h1"),
-        F.coalesce(F.sum(F.hash(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h2"),
-    )
+    return df.agg(*checksum_columns(df))
 
 
 RESTORE_SCHEMA = "source_table string, target_table string, rows_expected bigint, rows_loaded bigint, matches boolean"
@@ -134,10 +138,15 @@ def snapshot_restore(
         if transform is not None:
             src = transform(e["table_name"], src)
         props = {"identity_column": e["identity_column"], "next_id": e["next_id"], "restored_from": f"{database}@{m['generation']}"}
-        target.replace(prefix + e["table_name"], src, properties=props)
+        # The checksum of what is written is observed during the write itself, so the
+        # (possibly masked) source is computed once.
+        obs = Observation(f"restore_{database}_{e['table_name']}_{prefix}")
+        target.replace(prefix + e["table_name"], src.observe(obs, *checksum_columns(src)), properties=props)
         loaded = target.read(prefix + e["table_name"])
-        a, b = checksum(loaded).collect()[0], checksum(src).collect()[0]
+        a = checksum(loaded).collect()[0]
+        w = obs.get
+        b = (w["n"], w["h1"], w["h2"])
         if a["n"] != e["row_count"]:
             raise RuntimeError(f"{prefix + e['table_name']}: loaded {a['n']} rows, manifest says {e['row_count']}")
-        rows.append((e["table_name"], prefix + e["table_name"], e["row_count"], int(a["n"]), tuple(a) == tuple(b)))
+        rows.append((e["table_name"], prefix + e["table_name"], e["row_count"], int(a["n"]), tuple(int(x) for x in a) == tuple(int(x) for x in b)))
     return spark.createDataFrame(rows, RESTORE_SCHEMA)

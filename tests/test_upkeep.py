@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcare.plans.catalog import retention_rule_check_from
-from fleetcare.plans.lifecycle import clustered_write, file_layout, log_purge, retention_archive, truncate_reseed
+from fleetcare.plans.lifecycle import clustered_write, compact_with_audit, file_layout, log_purge, retention_archive, truncate_reseed
 from fleetcare.plans.loads import LOG_TABLE, incremental_load, quarantine_load, registry_upsert, summary_upsert, SUMMARY_TABLE
 from fleetcare.plans.refresh import RefreshRefused, environment_refresh_of
 from fleetcare.plans.workload import execution_summary_from
@@ -136,3 +136,24 @@ def test_registry_upsert_idempotent(spark, scratch):
     assert first == {"Ledger": False, "crm ": False, "New_DB ": True}
     second = {r["database_name"]: r["added"] for r in registry_upsert(st, trace).collect()}
     assert set(second) == set(first) and not any(second.values())
+
+
+def test_compaction_lowers_file_count_keeps_rows(spark, scratch, sf001):
+    st = TableStore(spark, scratch)
+    trace = read_table(spark, sf001, "trace_log")
+    st.replace("trace_log", trace.repartition(40))
+    plan = [{"table_name": "trace_log", "target_files": 2}, {"table_name": "missing", "target_files": 1}]
+    audit = {r["table_name"]: r for r in compact_with_audit(st, plan, "2026-07-01 00:00:00", "opsmeta", "ops", {"trace_log": ["start_time", "trace_id"]}).collect()}
+    assert audit["trace_log"]["status"] == "ok" and audit["missing"]["status"] == "failed"
+    assert sorted(r["id"] for r in audit.values()) == [1, 2]
+    files = st.read("trace_log").select(F.col("_metadata.file_path")).distinct().count()
+    assert files <= 2 and st.read("trace_log").exceptAll(trace).count() == 0 and st.read("trace_log").count() == trace.count()
+
+
+def test_apply_defaults_keeps_explicit_nulls(spark):
+    from fleetcare.operators.constraints import apply_defaults
+
+    df = spark.createDataFrame([(1, None)], "id long, inserted_at timestamp_ntz")
+    out = apply_defaults(df, {"inserted_at": F.lit("2026-01-01").cast("timestamp_ntz"), "log_date": F.lit("2026-01-01").cast("date")})
+    r = out.collect()[0]
+    assert r["inserted_at"] is None and str(r["log_date"]) == "2026-01-01"
