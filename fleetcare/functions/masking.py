@@ -66,13 +66,11 @@ def mask_integer(c: str | Column, key: str, largest: int = LONG_MAX) -> Column:
     x = _col(c)
     text = x.cast("string")
     d = F.length(F.regexp_replace(text, "^-", ""))
-    ten = F.lit(10).cast("decimal(38,0)")
     lo = F.when(d == 1, F.lit(0).cast("decimal(38,0)")).otherwise(F.pow(F.lit(10), d - 1).cast("decimal(38,0)"))
     hi = F.least(F.pow(F.lit(10), d).cast("decimal(38,0)") - F.lit(1), F.lit(largest).cast("decimal(38,0)"))
     h = hash60(F.concat(F.lit(f"{key}:"), text)).cast("decimal(38,0)")
     m = lo + F.pmod(h, hi - lo + F.lit(1))
     signed = F.when(x < 0, -m).otherwise(m)
-    del ten
     return F.when(x.isNull(), F.lit(None)).otherwise(signed.cast("long"))
 
 

@@ -376,19 +376,20 @@ def concurrency_peak_from(trace: DataFrame) -> DataFrame:
         "server_name", F.explode(F.sequence(F.to_date("start_time"), last_day)).alias("d")
     ).distinct()
     midnights = days.select("server_name", F.col("d").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"))
+    # An end exactly at midnight is the only event that can fall on a day no interval
+    # overlaps; where the day is overlapped, the midnight row is its peer with the same count.
+    ends = ends.filter(F.col("t") != F.date_trunc("day", F.col("t")))
     events = starts.unionByName(ends).unionByName(midnights)
     run = bucketed_running(
         events, ["server_name"], hour_start("t"), [F.col("t")], "delta", "running", how="sum", frame="range"
     )
-    run = run.withColumn("day", F.to_date("t"))
-    # Only days that some interval overlaps (midnight rows mark them).
-    run = run.join(days.withColumnRenamed("d", "day"), ["server_name", "day"], "left_semi")
-    per_day = run.groupBy("server_name", "day").agg(F.max("running").alias("peak_running"))
-    return (
-        run.join(per_day, ["server_name", "day"])
-        .filter(F.col("running") == F.col("peak_running"))
-        .groupBy("server_name", "day")
-        .agg(F.first("peak_running").cast("long").alias("peak_running"), F.min("t").alias("peak_at"))
+    # Largest count, and among equal counts the earliest instant, in one aggregation.
+    best = F.max(F.struct(F.col("running"), (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)")).alias("neg")))
+    per_day = run.groupBy("server_name", F.to_date("t").alias("day")).agg(best.alias("b"))
+    return per_day.select(
+        "server_name", "day",
+        F.col("b.running").cast("long").alias("peak_running"),
+        F.expr("timestampadd(MICROSECOND, -b.neg, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("peak_at"),
     )
 
 
