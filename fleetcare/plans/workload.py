@@ -221,11 +221,12 @@ def heavy_statements_from(trace: DataFrame, share: float = 0.005) -> DataFrame:
     """Statement shapes above ``share`` of all executions, with their counts.
 
     Fingerprints are few compared with executions, so the exact count per fingerprint is one
-    partially-aggregated group-by; the grand total comes from the same small table. The
+    partially-aggregated group-by; the grand total is a scalar subquery over the same counts
+    (partial sums, one value), so no step gathers the fingerprints into one partition. The
     counts are exact, which meets any stated approximation bound."""
     counts = _fingerprinted(trace).groupBy("fingerprint").agg(F.count(F.lit(1)).alias("est_executions"))
-    total = F.sum("est_executions").over(Window.partitionBy())
-    return counts.withColumn("__n", total).filter(F.col("est_executions") > F.col("__n") * share).drop("__n")
+    total = counts.select(F.sum("est_executions")).scalar()
+    return counts.filter(F.col("est_executions") > total * F.lit(share))
 
 
 def heavy_statements_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,26 +54,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable in Python workers (needed by the few jobs that run pandas
-    code in tasks): zip it once per session into the shared folder and add it as a Python
-    file, which Spark distributes to every executor."""
+    code in tasks).
+
+    On a cluster the package is deployed with the application (``--py-files`` or installed in
+    the executors' environment), so nothing is written here. In local mode it is zipped once
+    per session into the session's state folder and added as a Python file."""
     import os
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_fleetcare_shipped", False):
         return
-    try:
-        import pyspark.cloudpickle as cp
-        import fleetcare
-
-        cp.register_pickle_by_value(fleetcare)
-    except Exception:
-        pass
+    sc._fleetcare_shipped = True
+    if not sc.master.startswith("local"):
+        return
     here = os.path.dirname(os.path.abspath(__file__))
-    target = f"{run_dir(spark, 'pyfiles')}"
+    target = run_dir(spark, "pyfiles")
     local = target[len("file:"):] if target.startswith("file:") else target
     if "://" in local:
-        local = tempfile.mkdtemp(prefix="fleetcare-zip-")
+        return
     os.makedirs(local, exist_ok=True)
     path = os.path.join(local, "fleetcare.zip")
     with zipfile.ZipFile(path, "w") as z:
@@ -83,4 +82,3 @@ def ensure_importable(spark: SparkSession) -> None:
                     full = os.path.join(root, n)
                     z.write(full, os.path.relpath(full, os.path.dirname(here)))
     sc.addPyFile(path)
-    sc._fleetcare_shipped = True

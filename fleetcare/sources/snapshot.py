@@ -10,6 +10,8 @@ readable. The previous generation is then no longer referenced (retired) but lef
 from __future__ import annotations
 
 import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +30,21 @@ class SnapshotTable:
     identity_column: str | None = None
 
 
+TABLE_JOBS = 4
+
+
+def each_table(fn, items: list, workers: int = TABLE_JOBS) -> list:
+    """``fn`` over ``items`` with up to ``workers`` tables in flight at once, in input order.
+
+    Each table is its own Spark job; running a few side by side keeps the cluster busy while
+    small tables finish, and a large table's job still spreads over every executor. The first
+    exception is raised once the running jobs end."""
+    if len(items) <= 1 or workers <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _manifest_path(root: str, database: str) -> str:
     return f"{root.rstrip('/')}/{database}/_manifest.json"
 
@@ -47,9 +64,10 @@ def snapshot_write(spark: SparkSession, tables: dict[str, SnapshotTable], root:
     old = read_manifest(spark, root, database)
     gen = (old["generation"] if old else 0) + 1
     base = f"{root.rstrip('/')}/{database}/gen-{gen:06d}"
-    entries = []
-    for name, t in tables.items():
-        obs = Observation(f"snapshot_{database}_{name}_{gen}")
+
+    def write_one(item: tuple[str, SnapshotTable]) -> dict:
+        name, t = item
+        obs = Observation(f"snapshot_{name}_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if t.identity_column:
             metrics.append(F.max(F.col(t.identity_column)).cast("long").alias("hw"))
@@ -58,11 +76,13 @@ def snapshot_write(spark: SparkSession, tables: dict[str, SnapshotTable], root:
         m = obs.get
         hw = m.get("hw")
         next_id = None if not t.identity_column else (1 if hw is None else int(hw) + 1)
-        entries.append({
+        return {
             "table_name": name, "path": path, "schema": t.df.schema.jsonValue(),
             "row_count": int(m["rows"]), "column_count": len(t.df.columns),
             "identity_column": t.identity_column, "next_id": next_id,
-        })
+        }
+
+    entries = each_table(write_one, list(tables.items()))
     manifest = {
         "database": database, "label": label, "generation": gen, "compression": compression,
         "tables": entries, "retired": (old.get("retired", []) + [old["generation"]]) if old else [],
@@ -132,15 +152,15 @@ def snapshot_restore(
         existing = [prefix + n for n in names if target.exists(prefix + n)]
         if existing:
             raise FileExistsError(f"targets exist: {existing}")
-    rows = []
-    for e in m["tables"]:
+
+    def load_one(e: dict) -> tuple:
         src = spark.read.schema(T.StructType.fromJson(e["schema"])).parquet(e["path"])
         if transform is not None:
             src = transform(e["table_name"], src)
         props = {"identity_column": e["identity_column"], "next_id": e["next_id"], "restored_from": f"{database}@{m['generation']}"}
         # The checksum of what is written is observed during the write itself, so the
         # (possibly masked) source is computed once.
-        obs = Observation(f"restore_{database}_{e['table_name']}_{prefix}")
+        obs = Observation(f"restore_{e['table_name']}_{uuid.uuid4().hex}")
         target.replace(prefix + e["table_name"], src.observe(obs, *checksum_columns(src)), properties=props)
         loaded = target.read(prefix + e["table_name"])
         a = checksum(loaded).collect()[0]
@@ -148,5 +168,7 @@ def snapshot_restore(
         b = (w["n"], w["h1"], w["h2"])
         if a["n"] != e["row_count"]:
             raise RuntimeError(f"{prefix + e['table_name']}: loaded {a['n']} rows, manifest says {e['row_count']}")
-        rows.append((e["table_name"], prefix + e["table_name"], e["row_count"], int(a["n"]), tuple(int(x) for x in a) == tuple(int(x) for x in b)))
+        return (e["table_name"], prefix + e["table_name"], e["row_count"], int(a["n"]), tuple(int(x) for x in a) == tuple(int(x) for x in b))
+
+    rows = each_table(load_one, m["tables"])
     return spark.createDataFrame(rows, RESTORE_SCHEMA)
