@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "fleetcare") -> SparkSession:
     """A session configured the way the jobs expect: UTC session time, adaptive execution on,
-    no web UI, modest shuffle partition count for local runs."""
+    RocksDB streaming state, no web UI, modest shuffle partition count for local runs."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +21,10 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "fle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (deduplication ids, open windows) lives in RocksDB on local disk
+        # with changelog checkpoints, so it may outgrow executor memory.
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
