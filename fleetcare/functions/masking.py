@@ -21,37 +21,56 @@ def hash60(text: Column) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
-def mask_text(c: str | Column, key: str) -> Column:
+def mask_prefix(c: str | Column, key: str) -> Column:
+    """The per-value part of every character's hash input: k:SHA-256(value):"""
+    return F.concat(F.lit(f"{key}:"), F.sha2(_col(c), 256), F.lit(":"))
+
+
+def _mask_char(ch: Column, r: Column) -> Column:
+    upper = F.chr(F.lit(65) + F.pmod(r, F.lit(26)))
+    lower_ = F.chr(F.lit(97) + F.pmod(r, F.lit(26)))
+    digit = F.chr(F.lit(48) + F.pmod(r, F.lit(10)))
+    return (
+        F.when((ch >= "a") & (ch <= "z"), lower_)
+        .when((ch >= "A") & (ch <= "Z"), upper)
+        .when((ch >= "0") & (ch <= "9"), digit)
+        .when(ch < "\u0080", ch)
+        .when(ch.rlike(r"^\p{Lu}$"), upper)
+        .when(ch.rlike(r"^\p{L}$"), lower_)
+        .otherwise(ch)
+    )
+
+
+def mask_text(c: str | Column, key: str, prefix: Column | None = None) -> Column:
     """Mask each character of a text: an upper-case letter becomes a random upper-case ASCII
     letter, any other letter (caseless ones included) a lower-case one, an ASCII digit a
     digit; everything else stays. Character i draws from SHA-256(k:D:i), where D is the
     value's own SHA-256.
 
-    The prefix k:D: is computed once per value and zipped with the characters, so the lambda
-    never re-hashes the whole value; ASCII characters are classified by range comparisons and
-    only other characters fall back to Unicode category checks."""
+    The prefix k:D: is hashed once per value, never per character: either ``prefix`` names a
+    column that already holds ``mask_prefix(c, key)`` (see ``mask_texts``), or the prefix is
+    zipped with the characters. ASCII characters are classified by range comparisons and only
+    other characters fall back to Unicode category checks."""
     v = _col(c)
     chars = F.regexp_extract_all(v, F.lit(r"(?s)."), 0)
-    prefix = F.concat(F.lit(f"{key}:"), F.sha2(v, 256), F.lit(":"))
-    pairs = F.arrays_zip(chars.alias("ch"), F.array_repeat(prefix, F.size(chars)).alias("p"))
-
-    def one(x: Column, i: Column) -> Column:
-        ch = x["ch"]
-        r = hash60(F.concat(x["p"], (i + 1).cast("string")))
-        upper = F.chr(F.lit(65) + F.pmod(r, F.lit(26)))
-        lower_ = F.chr(F.lit(97) + F.pmod(r, F.lit(26)))
-        digit = F.chr(F.lit(48) + F.pmod(r, F.lit(10)))
-        return (
-            F.when((ch >= "a") & (ch <= "z"), lower_)
-            .when((ch >= "A") & (ch <= "Z"), upper)
-            .when((ch >= "0") & (ch <= "9"), digit)
-            .when(ch < "\u0080", ch)
-            .when(ch.rlike(r"^\p{Lu}$"), upper)
-            .when(ch.rlike(r"^\p{L}$"), lower_)
-            .otherwise(ch)
-        )
-
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(F.transform(pairs, one), ""))
+    if prefix is not None:
+        masked = F.transform(chars, lambda ch, i: _mask_char(ch, hash60(F.concat(prefix, (i + 1).cast("string")))))
+    else:
+        p = mask_prefix(v, key)
+        pairs = F.arrays_zip(chars.alias("ch"), F.array_repeat(p, F.size(chars)).alias("p"))
+        masked = F.transform(pairs, lambda x, i: _mask_char(x["ch"], hash60(F.concat(x["p"], (i + 1).cast("string")))))
+    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(masked, ""))
+
+
+def mask_texts(df: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its ``mask_text``. The per-value prefixes
+    are computed in a projection of their own, so the per-character function reads them as
+    plain columns instead of carrying a copy next to every character."""
+    if not columns:
+        return df
+    pre = {c: f"__mask_prefix_{i}" for i, c in enumerate(columns)}
+    df = df.select("*", *[mask_prefix(c, key).alias(p) for c, p in pre.items()])
+    return df.withColumns({c: mask_text(c, key, prefix=F.col(p)) for c, p in pre.items()}).drop(*pre.values())
 
 
 LONG_MAX = 9_223_372_036_854_775_807

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text, spread_for_cpu
+from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text, mask_texts, spread_for_cpu
 from fleetcare.functions.names import fold, lower
 from fleetcare.sources.tables import read_table
 
@@ -20,10 +20,8 @@ KEY_COLUMNS = ("trace_id", "access_id", "c_custkey")
 
 def mask_text_columns_from(trace: DataFrame, key: str = MASK_KEY) -> DataFrame:
     """Login, OS user and host of every trace row, masked (repeats kept)."""
-    return spread_for_cpu(trace.select("trace_id", "login_name", "os_user", "host_name")).select(
-        "trace_id", mask_text("login_name", key).alias("login_name"),
-        mask_text("os_user", key).alias("os_user"), mask_text("host_name", key).alias("host_name"),
-    )
+    cols = ["login_name", "os_user", "host_name"]
+    return mask_texts(spread_for_cpu(trace.select("trace_id", *cols)), cols, key)
 
 
 def mask_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,11 +134,12 @@ def masking_projection(df: DataFrame, table: str, rules: list[tuple[str, str, st
         for f in df.schema.fields:
             if f.name.lower() == c.rstrip().lower():
                 by_col.setdefault(f.name, kind)
+    texts = [f.name for f in df.schema.fields if by_col.get(f.name) == "alphanumeric" and isinstance(f.dataType, T.StringType)]
     cols = []
     for f in df.schema.fields:
         kind = by_col.get(f.name)
-        if kind == "alphanumeric" and isinstance(f.dataType, T.StringType):
-            cols.append(mask_text(f.name, key).alias(f.name))
+        if f.name in texts:
+            cols.append(F.col(f.name))
         elif kind == "integer" and isinstance(f.dataType, (T.IntegerType, T.LongType)):
             largest = 2_147_483_647 if isinstance(f.dataType, T.IntegerType) else 9_223_372_036_854_775_807
             cols.append(mask_integer(f.name, key, largest).cast(f.dataType).alias(f.name))
@@ -149,9 +148,9 @@ def masking_projection(df: DataFrame, table: str, rules: list[tuple[str, str, st
         else:
             by_col.pop(f.name, None)
             cols.append(F.col(f.name))
-    if any(k == "alphanumeric" for k in by_col.values()):
+    if texts:
         df = spread_for_cpu(df)
-    return df.select(*cols), sorted(c.lower() for c in by_col)
+    return mask_texts(df.select(*cols), texts, key), sorted(c.lower() for c in by_col)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from fleetcare.functions.fingerprint import fingerprint
-from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text
+from fleetcare.functions.masking import mask_decimal, mask_integer, mask_text, mask_texts
 from fleetcare.operators.constraints import utf16_length
 
 
@@ -66,6 +66,15 @@ def py_mask_text(v, k):
     return "".join(out)
 
 
+def test_mask_texts_matches_the_column_mask(spark):
+    # Made-up values for the test: two text columns masked together, NULLs and odd characters.
+    rows = [("Año-Ñ9 中", "x😀y"), (None, "corp\\usr2786"), ("", None), ("ÉCOLE 42", "ÉCOLE 42")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = [tuple(r) for r in mask_texts(df, ["a", "b"], "k").collect()]
+    assert got == [(py_mask_text(a, "k"), py_mask_text(b, "k")) for a, b in rows]
+    assert mask_texts(df, ["a", "b"], "k").columns == ["a", "b"]
+
+
 def test_mask_text_examples_and_laws(spark):
     # Made-up values for the test, including caseless letters, an emoji and punctuation.
     vals = ["Customer#000000000", "Año-Ñ9 中", "", None, "corp\\usr2786", "x😀y", "ÉCOLE 42"]
