@@ -370,8 +370,12 @@ def concurrency_peak_from(trace: DataFrame) -> DataFrame:
     ex = executions(trace, ["server_name", "start_time", "end_time"]).filter(
         F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
     )
-    starts = ex.select("server_name", F.col("start_time").alias("t"), F.lit(1).alias("delta"))
-    ends = ex.select("server_name", F.col("end_time").alias("t"), F.lit(-1).alias("delta"))
+    # Starts (+1) and ends (-1) come from one pass over the executions.
+    bounds = F.explode(F.array(
+        F.struct(F.col("start_time").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col("end_time").alias("t"), F.lit(-1).alias("delta")),
+    ))
+    moves = ex.select("server_name", bounds.alias("e")).select("server_name", "e.t", "e.delta")
     last_day = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
     days = ex.select(
         "server_name", F.explode(F.sequence(F.to_date("start_time"), last_day)).alias("d")
@@ -379,8 +383,8 @@ def concurrency_peak_from(trace: DataFrame) -> DataFrame:
     midnights = days.select("server_name", F.col("d").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"))
     # An end exactly at midnight is the only event that can fall on a day no interval
     # overlaps; where the day is overlapped, the midnight row is its peer with the same count.
-    ends = ends.filter(F.col("t") != F.date_trunc("day", F.col("t")))
-    events = starts.unionByName(ends).unionByName(midnights)
+    moves = moves.filter((F.col("delta") == 1) | (F.col("t") != F.date_trunc("day", F.col("t"))))
+    events = moves.unionByName(midnights)
     run = bucketed_running(
         events, ["server_name"], hour_start("t"), [F.col("t")], "delta", "running", how="sum", frame="range"
     )
