@@ -194,3 +194,36 @@ def compact_with_audit(store: TableStore, plan: list[dict], run_at, database: st
     else:
         store.replace(AUDIT_TABLE, audit, properties={"next_id": start + len(rows)})
     return store.read(AUDIT_TABLE)
+
+
+def store_inventory(store: TableStore, database: str, schema: str, names: list[str] | None = None, listed_at=None) -> DataFrame:
+    """The file inventory (same columns as the monitored ``file_inventory`` table) of the
+    store's tables, from their real files."""
+    import datetime as dt
+
+    at = listed_at or dt.datetime.now().replace(tzinfo=None, microsecond=0)
+    parts = [
+        store.file_listing(n).select(
+            "file_path", F.lit(database).alias("database_name"), F.lit(schema).alias("schema_name"), F.lit(n).alias("table_name"),
+            "size_bytes", "row_count", "modified_at", F.lit(at).cast("timestamp_ntz").alias("listed_at"),
+        )
+        for n in (names if names is not None else store.tables())
+        if n != AUDIT_TABLE
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compaction_run_of(store: TableStore, database: str, schema: str, run_at, order_by: dict[str, list[str]] | None = None, names: list[str] | None = None) -> DataFrame:
+    """List the store's tables' real files, plan compaction from that listing (the same rules
+    as the compaction plan report), rewrite every flagged table into its target file count and
+    record one audit row per table. Only the plan (one row per flagged table) reaches the
+    driver. Returns the audit table."""
+    from fleetcare.plans.storage import compaction_plan_from
+
+    inventory = store_inventory(store, database, schema, names)
+    plan = [r.asDict() for r in compaction_plan_from(inventory).select("table_name", "target_files").collect()]
+    plan.sort(key=lambda r: r["table_name"])
+    return compact_with_audit(store, plan, run_at, database, schema, order_by)

@@ -14,6 +14,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcare.sources import fs
@@ -78,6 +79,31 @@ class TableStore:
         paths = [f"{self.path(name)}/{b}" for b in st.batches]
         return self.spark.read.schema(st.schema).parquet(*paths)
 
+    def file_listing(self, name: str) -> DataFrame:
+        """One row per data file of the table's current generation: file_path, size_bytes,
+        modified_at and row_count. Sizes come from a ``binaryFile`` listing that never reads
+        file contents; row counts from a scan of no columns grouped by the file the row came
+        from. A file with no rows has no row to count and gets 0."""
+        st = self.state(name)
+        if st is None:
+            raise KeyError(f"table {name} does not exist in {self.root}")
+        schema = "file_path string, size_bytes bigint, modified_at timestamp_ntz, row_count bigint"
+        if not st.batches:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(name)}/{b}" for b in st.batches]
+        listing = (
+            self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+            .load(paths)
+            .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+        )
+        counts = self.read(name).select(F.col("_metadata.file_path").alias("file_path")).groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        return listing.join(counts, "file_path", "left").select(
+            "file_path", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
+            F.coalesce(F.col("row_count"), F.lit(0).cast("long")).alias("row_count"),
+        )
+
     def _write_batch(self, name: str, df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
         w = df.write.mode("errorifexists").option("compression", self.compression)
         if partition_by:

@@ -1,13 +1,14 @@
 """Purges, reseeds, retention, layout, refresh refusals, loads and upserts."""
 
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetcare.plans.catalog import retention_rule_check_from
-from fleetcare.plans.lifecycle import clustered_write, compact_with_audit, file_layout, log_purge, retention_archive, truncate_reseed
+from fleetcare.plans.lifecycle import clustered_write, compact_with_audit, compaction_run_of, file_layout, log_purge, retention_archive, store_inventory, truncate_reseed
 from fleetcare.plans.loads import LOG_TABLE, incremental_load, quarantine_load, registry_upsert, summary_upsert, SUMMARY_TABLE
 from fleetcare.plans.refresh import RefreshRefused, environment_refresh_of
 from fleetcare.plans.workload import execution_summary_from
@@ -150,6 +151,39 @@ def test_compaction_lowers_file_count_keeps_rows(spark, scratch, sf001):
     assert files <= 2 and st.read("trace_log").exceptAll(trace).count() == 0 and st.read("trace_log").count() == trace.count()
 
 
+def test_store_inventory_matches_the_files(spark, scratch, sf001):
+    st = TableStore(spark, scratch)
+    st.replace("t", spark.range(1000).repartition(7))
+    st.append("t", spark.range(1000, 1010).coalesce(1))
+    inv = store_inventory(st, "db", "ops", ["t"]).collect()
+    # Brute force: every Parquet file of the current batches, with sizes and row counts read
+    # straight from the file system and the Parquet footers.
+    want = {}
+    for b in st.state("t").batches:
+        folder = os.path.join(scratch, "t", b)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                full = os.path.join(folder, f)
+                want[os.path.realpath(full)] = (os.path.getsize(full), pq.ParquetFile(full).metadata.num_rows)
+    got = {os.path.realpath(r["file_path"].replace("file:", "", 1)): (r["size_bytes"], r["row_count"]) for r in inv}
+    assert got == want
+    assert {(r["database_name"], r["schema_name"], r["table_name"]) for r in inv} == {("db", "ops", "t")}
+
+
+def test_compaction_run_plans_from_real_files(spark, scratch, sf001):
+    st = TableStore(spark, scratch)
+    trace = read_table(spark, sf001, "trace_log")
+    st.replace("trace_log", trace.repartition(40))
+    st.replace("one_file", trace.coalesce(1))
+    audit = compaction_run_of(st, "opsmeta", "ops", "2026-07-01 00:00:00", {"trace_log": ["start_time", "trace_id"]}).collect()
+    assert [(r["table_name"], r["status"]) for r in audit] == [("trace_log", "ok")]
+    assert st.read("trace_log").select(F.col("_metadata.file_path")).distinct().count() == 1
+    assert st.read("trace_log").exceptAll(trace).count() == 0 and st.read("trace_log").count() == trace.count()
+    # A second run finds nothing left to compact and adds no audit rows.
+    again = compaction_run_of(st, "opsmeta", "ops", "2026-07-02 00:00:00").collect()
+    assert [r["id"] for r in again] == [1]
+
+
 def test_apply_defaults_keeps_explicit_nulls(spark):
     from fleetcare.operators.constraints import apply_defaults
 
