@@ -42,10 +42,17 @@ def reserved_bytes(size: Column) -> Column:
 
 
 def append_history(df: DataFrame, path: str, partition: str = "record_date") -> DataFrame:
-    """Append report rows to a history table partitioned by date and read them back."""
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    """Append report rows to a history table partitioned by date and read back the history
+    of the dates written. The set of dates is observed while the rows are written (a few
+    values per batch), so the report is computed once."""
+    import uuid
+
+    from pyspark.sql import Observation
+
+    obs = Observation(f"history_{uuid.uuid4().hex}")
+    df.observe(obs, F.collect_set(F.col(partition)).alias("dates")).write.mode("append").partitionBy(partition).parquet(path)
+    dates = list(obs.get["dates"] or [])
     back = df.sparkSession.read.parquet(path)
-    dates = [r[0] for r in df.select(partition).distinct().collect()]
     return back.filter(F.col(partition).isin(dates)).select(*df.columns)
 
 
