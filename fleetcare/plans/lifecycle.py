@@ -13,6 +13,7 @@ from fleetcare.functions.timeparts import month_start
 from fleetcare.operators.identity import high_waters
 from fleetcare.plans.catalog import listed_without_identity, purge_targets_from
 from fleetcare.sources import fs
+from fleetcare.sources.snapshot import each_table
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TOOLS_DATABASE, read_table
 
@@ -167,23 +168,26 @@ AUDIT_SCHEMA = (
 
 def compact_with_audit(store: TableStore, plan: list[dict], run_at, database: str, schema: str = "dbo", order_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Rewrite each planned table of ``store`` into ``target_files`` files (in key order when
-    ``order_by`` names keys for it) as a new generation, and append one audit row per table
+    ``order_by`` names keys for it) as a new generation, a few tables at a time, and append one audit row per table
     with status 'ok' or 'failed' and the error. A failure is recorded and the other tables
     still run. Audit ids continue the audit table's counter."""
     import datetime as dt
 
     spark = store.spark
-    rows = []
-    for p in plan:
+
+    def rewrite(p: dict) -> tuple:
         name, target = p["table_name"], max(1, int(p.get("target_files") or 1))
         try:
             df = store.read(name)
             keys = (order_by or {}).get(name)
             out = df.repartitionByRange(target, *keys).sortWithinPartitions(*keys) if keys else df.repartition(target)
             store.replace(name, out)
-            rows.append((database, name, "files", schema, "ok", None))
+            return (database, name, "files", schema, "ok", None)
         except Exception as e:  # recorded in the audit; the remaining tables still run
-            rows.append((database, name, "files", schema, "failed", f"{type(e).__name__}: {e}"[:4000]))
+            return (database, name, "files", schema, "failed", f"{type(e).__name__}: {e}"[:4000])
+
+    # Tables are rewritten as concurrent jobs; audit rows keep the plan's order.
+    rows = each_table(rewrite, list(plan))
     start = int(store.properties(AUDIT_TABLE).get("next_id", 1)) if store.exists(AUDIT_TABLE) else 1
     at = run_at if isinstance(run_at, dt.datetime) else dt.datetime.fromisoformat(str(run_at))
     audit = spark.createDataFrame(
