@@ -28,19 +28,34 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def merge_by_key(store: TableStore, table: str, batch: DataFrame, keys: list[str]) -> None:
+def merge_by_key(store: TableStore, table: str, batch: DataFrame, keys: list[str], day=None) -> None:
     """Replace the rows of ``table`` whose key occurs in ``batch`` by the batch's rows (a
-    merge; replaying the same batch gives the same table)."""
+    merge; replaying the same batch gives the same table).
+
+    With ``day`` (a DATE expression that is a function of the key) the table is kept split by
+    day and only the days the batch touches are read and rewritten, so the cost of a batch
+    follows the batch, not the table."""
+    if day is not None:
+        # The days of one micro-batch: a short list.
+        days = [r[0] for r in batch.select(day.cast("date").alias("__d")).distinct().collect()]
+        if store.exists(table):
+            old = store.read_parts(table, days)
+            batch = _merged(old, batch, keys)
+        store.replace_parts(table, batch, day)
+        return
     if not store.exists(table):
         store.replace(table, batch)
         return
-    old = store.read(table)
+    store.replace(table, _merged(store.read(table), batch, keys))
+
+
+def _merged(old: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     cond = None
     for k in keys:
         c = old[k].eqNullSafe(batch[k])
         cond = c if cond is None else cond & c
     kept = old.join(batch.select(*keys), cond, "left_anti")
-    store.replace(table, kept.unionByName(batch.select(*old.columns)))
+    return kept.unionByName(batch.select(*old.columns))
 
 
 # ---------------------------------------------------------------- trace ingest
@@ -85,7 +100,7 @@ def run_trace_hourly(spark: SparkSession, source: DataFrame, checkpoint: str, st
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(store, "trace_hourly", batch, HOURLY_KEYS)
+        merge_by_key(store, "trace_hourly", batch, HOURLY_KEYS, day=F.to_date("window_start"))
 
     q = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _drain(q)
@@ -144,7 +159,7 @@ def run_summary_upsert(spark: SparkSession, source: DataFrame, checkpoint: str,
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(store, "execution_summary_sums", batch, SUMMARY_KEYS)
+        merge_by_key(store, "execution_summary_sums", batch, SUMMARY_KEYS, day=F.col("log_date"))
 
     q = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _drain(q)
