@@ -136,51 +136,6 @@ class TableStore:
         self._publish(name, st)
         return st
 
-    # ---------------------------------------------------------- tables split by day
-    # A table written with ``replace_parts`` keeps each day's rows in their own folder; the
-    # generation lists the latest folder of every day, so a change to a few days rewrites
-    # only those days. The day is a DATE expression over the rows (stored as a column).
-
-    @staticmethod
-    def _part_leaf(day) -> str:
-        return "__part=" + ("__HIVE_DEFAULT_PARTITION__" if day is None else str(day))
-
-    def read_parts(self, name: str, days: list) -> DataFrame:
-        """The rows of the given days of a table written with ``replace_parts``."""
-        st = self.state(name)
-        if st is None:
-            raise KeyError(f"table {name} does not exist in {self.root}")
-        parts = st.properties.get("__parts", {})
-        paths = [f"{self.path(name)}/{parts[k]}" for k in {self._part_leaf(d) for d in days} if k in parts]
-        if not paths:
-            return self.spark.createDataFrame([], st.schema)
-        return self.spark.read.schema(st.schema).parquet(*paths)
-
-    def replace_parts(self, name: str, df: DataFrame, day) -> TableState:
-        """For every day of ``day`` (a DATE column expression) occurring in ``df``, make
-        ``df``'s rows of that day the table's rows of that day; other days stay as they are."""
-        old = self.state(name)
-        parts = dict(old.properties.get("__parts", {})) if old else {}
-        if old and old.batches and not parts:
-            raise ValueError(f"table {name} was not written by days")
-        gen = (old.generation if old else 0) + 1
-        folder = f"g{gen:06d}/b000000"
-        (
-            df.withColumn("__part", day.cast("date").cast("string"))
-            # One writer per day, so a day's rows land in one file instead of one per task.
-            .repartition("__part")
-            .write.mode("errorifexists").option("compression", self.compression)
-            .partitionBy("__part").parquet(f"{self.path(name)}/{folder}")
-        )
-        for leaf in fs.list_names(self.spark, f"{self.path(name)}/{folder}"):
-            if leaf.startswith("__part="):
-                parts[leaf] = f"{folder}/{leaf}"
-        props = dict(old.properties) if old else {}
-        props["__parts"] = parts
-        st = TableState(gen, sorted(parts.values()), old.schema if old else df.schema, props)
-        self._publish(name, st)
-        return st
-
     def truncate(self, name: str, properties: dict | None = None) -> TableState:
         """Empty the table, keeping its schema and properties."""
         old = self.state(name)
