@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The patterns, in the order they are applied (Java regular expressions).
-QUOTED_LITERAL = r"'(?:[^']|'')*'"
+QUOTED_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 NUMBER = r"(?<![\p{L}0-9_])[0-9]+(?:\.[0-9]+)?(?![\p{L}0-9_])"
 WHITE_SPACE = r"\s+"
 VALUE_LIST = r"\([ ,]*\?[?, ]*\)"

@@ -10,7 +10,7 @@ allows and otherwise shuffle-join with adaptive skew splitting for hot logins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.names import fold, lower
@@ -294,3 +294,69 @@ SELECT user_name, database_name, access_type, valid_from, valid_to FROM access_g
 WHERE database_name IS NOT NULL
   AND lower(rtrim(database_name)) NOT IN (SELECT lower(rtrim(database_name)) FROM db_inventory)
 """
+
+
+# ---------------------------------------------------------------- grants over time
+
+GRANT = ["user_name", "database_name"]
+GRANT_VALUES = ["access_type", "valid_from", "valid_to"]
+
+
+def grant_changes_from(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Grants added, removed or changed between two states, with their values in both. Names are
+    compared exactly as written; NULL equals NULL."""
+    side = lambda df, tag: df.select(*GRANT, F.struct(*GRANT_VALUES).alias(tag))
+    both = side(before, "old").join(side(after, "new"), GRANT, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        *GRANT, "change", *[F.col(f"{tag}.{v}").alias(f"{tag}_{v}") for tag in ("old", "new") for v in GRANT_VALUES]
+    )
+
+
+def grant_changes(spark: SparkSession, tables_dir: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
+    """Changes from the grant snapshot taken at ``since`` to the grants as they stand."""
+    before = read_table(spark, tables_dir, "grant_snapshots").filter(F.col("snapshot_at") == F.lit(since).cast("timestamp_ntz"))
+    return grant_changes_from(before, read_table(spark, tables_dir, "access_grants"))
+
+
+def grant_history_from(snapshots: DataFrame) -> DataFrame:
+    """One row per grant version: a longest run of consecutive snapshots that hold the grant with
+    the same values. ``seen_until`` is the snapshot after the run, NULL if the run is still open."""
+    times = snapshots.select("snapshot_at").distinct()  # one row per snapshot taken
+    order = Window.orderBy("snapshot_at")
+    numbered = times.select("snapshot_at", F.row_number().over(order).alias("number"), F.lead("snapshot_at").over(order).alias("following"))
+    of_grant = Window.partitionBy(*GRANT).orderBy("number")
+    values = F.struct(*GRANT_VALUES)
+    goes_on = (F.lag("number").over(of_grant) == F.col("number") - 1) & F.lag(values).over(of_grant).eqNullSafe(values)
+    marked = snapshots.join(numbered, "snapshot_at").withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    runs = marked.withColumn("run", F.sum("starts").over(of_grant))
+    return runs.groupBy(*GRANT, *GRANT_VALUES, "run").agg(
+        F.min("snapshot_at").alias("seen_from"), F.max_by("following", "number").alias("seen_until"), F.count(F.lit(1)).alias("snapshots")
+    ).drop("run")
+
+
+def grant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grant_history_from(read_table(spark, tables_dir, "grant_snapshots"))
+
+
+GRANT_CHANGES_SQL = """
+WITH o AS (SELECT * FROM grant_snapshots WHERE snapshot_at = TIMESTAMP '2026-06-01')
+SELECT coalesce(o.user_name, n.user_name) AS user_name, coalesce(o.database_name, n.database_name) AS database_name,
+       CASE WHEN o.user_name IS NULL THEN 'added' WHEN n.user_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.access_type AS old_access_type, o.valid_from AS old_valid_from, o.valid_to AS old_valid_to,
+       n.access_type AS new_access_type, n.valid_from AS new_valid_from, n.valid_to AS new_valid_to
+FROM o FULL JOIN access_grants n ON o.user_name = n.user_name AND o.database_name = n.database_name
+WHERE o.user_name IS NULL OR n.user_name IS NULL OR o.access_type IS DISTINCT FROM n.access_type
+   OR o.valid_from IS DISTINCT FROM n.valid_from OR o.valid_to IS DISTINCT FROM n.valid_to
+"""
+
+GRANT_HISTORY_SQL = """
+WITH t AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) AS k, lead(snapshot_at) OVER (ORDER BY snapshot_at) AS following
+           FROM (SELECT DISTINCT snapshot_at FROM grant_snapshots)),
+g AS (SELECT s.*, t.k, t.following, t.k - row_number() OVER (
+        PARTITION BY user_name, database_name, access_type, valid_from, valid_to ORDER BY t.k) AS run
+      FROM grant_snapshots s JOIN t USING (snapshot_at))
+SELECT user_name, database_name, access_type, valid_from, valid_to, seen_from, following AS seen_until, snapshots
+FROM (SELECT user_name, database_name, access_type, valid_from, valid_to, min(snapshot_at) AS seen_from, max(k) AS k, count(*) AS snapshots
+      FROM g GROUP BY user_name, database_name, access_type, valid_from, valid_to, run) JOIN t USING (k)
+"""

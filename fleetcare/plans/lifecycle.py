@@ -3,6 +3,7 @@ retention archiving and key-ordered (clustered) layout."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetcare.functions.names import lower
 from fleetcare.functions.timeparts import month_start
 from fleetcare.operators.identity import high_waters
+from fleetcare.operators.partitions import partitions_for
 from fleetcare.plans.catalog import listed_without_identity, purge_targets_from
 from fleetcare.sources import fs
 from fleetcare.sources.snapshot import each_table
@@ -81,9 +83,9 @@ def retention_archive(store: TableStore, checked_rules: DataFrame, archive_root:
     ``checked_rules`` is the output of the retention rule check; rules with status 'apply'
     are used. A row is archived when some applying rule of its table has its column strictly
     before the cutoff (NULL never archives). The archive of a table generation is written to
-    a folder named after that generation and committed before the table is replaced by its
-    kept rows; a rerun finds the committed archive and does not write it twice, and after the
-    replace there is nothing left to archive."""
+    a hidden folder of its own attempt and, when complete, moved to a folder named after that
+    generation before the table is replaced by its kept rows. A rerun finds a complete archive
+    and does not write it again, and what a stopped attempt left is never read."""
     spark = store.spark
     rules = (
         checked_rules.filter((lower("database_name") == database.lower()) & (F.col("status") == "apply"))
@@ -108,14 +110,16 @@ def retention_archive(store: TableStore, checked_rules: DataFrame, archive_root:
             old = old | F.coalesce(c, F.lit(False))
         month = F.coalesce(*[F.when(c, month_start(col)) for c, col in conds])
         target = f"{archive_root.rstrip('/')}/{t}/source_generation={st.generation:06d}"
-        if fs.exists(spark, f"{target}/_SUCCESS"):
+        if fs.exists(spark, target):
             archived = spark.read.parquet(target).count()
         else:
             obs = Observation(f"archive_{t}_{st.generation}")
+            attempt = f"{archive_root.rstrip('/')}/{t}/_attempts/{uuid.uuid4().hex}"
             (
                 df.filter(old).withColumn("archive_month", month).observe(obs, F.count(F.lit(1)).alias("n"))
-                .write.mode("append").partitionBy("archive_month").option("compression", store.compression).parquet(target)
+                .write.partitionBy("archive_month").option("compression", store.compression).parquet(attempt)
             )
+            fs.rename(spark, attempt, target)
             archived = int(obs.get["n"])
         kept_obs = Observation(f"kept_{t}_{st.generation}")
         store.replace(t, df.filter(~old).observe(kept_obs, F.count(F.lit(1)).alias("n")),
@@ -132,7 +136,7 @@ def clustered_write(df: DataFrame, path: str, keys: list[str], partitions: int |
     """Store rows in ascending key order: range partitioning gives each output file a disjoint
     key range and sorting within partitions orders the rows inside each file (the Parquet
     min/max statistics then skip files on key predicates, like a clustered index)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
@@ -184,7 +188,7 @@ def compact_with_audit(store: TableStore, plan: list[dict], run_at, database: st
             store.replace(name, out)
             return (database, name, "files", schema, "ok", None)
         except Exception as e:  # recorded in the audit; the remaining tables still run
-            return (database, name, "files", schema, "failed", f"{type(e).__name__}: {e}"[:4000])
+            return (database, name, "files", schema, "failed", f"{type(e).__name__}: {e}")
 
     # Tables are rewritten as concurrent jobs; audit rows keep the plan's order.
     rows = each_table(rewrite, list(plan))

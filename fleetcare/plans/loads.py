@@ -18,6 +18,7 @@ from fleetcare.functions.names import fold
 from fleetcare.operators.constraints import conform
 from fleetcare.operators.dedup import executions
 from fleetcare.operators.identity import assign_identity
+from fleetcare.operators.running import bucketed_running
 from fleetcare.plans.workload import execution_summary_from
 from fleetcare.session import run_dir
 from fleetcare.sources.store import TableStore
@@ -59,13 +60,15 @@ def execution_log_rows(valid: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def _quarantine(store: TableStore, rejected: DataFrame, batch_tag: str) -> None:
-    """Append rejected rows once per load batch (the tag is published with the batch)."""
-    done = store.properties(QUARANTINE_TABLE).get("batches", [])
-    if batch_tag in done:
-        return
-    rows = rejected.withColumn("load_batch", F.lit(batch_tag))
-    store.append(QUARANTINE_TABLE, rows, properties={"batches": done + [batch_tag]})
+def _quarantine(store: TableStore, rejected: DataFrame) -> None:
+    """Store those rejected rows that the quarantine doesn't hold yet, whichever load met them."""
+    key = F.xxhash64(*[c for c in rejected.columns if c != "reasons"])
+    rows = rejected.withColumn("row_key", key)
+    if store.exists(QUARANTINE_TABLE):
+        rows = rows.join(store.read(QUARANTINE_TABLE).select("row_key"), "row_key", "left_anti").select(*rows.columns)
+        if rows.isEmpty():
+            return
+    store.append(QUARANTINE_TABLE, rows)
 
 
 def incremental_load(store: TableStore, raw: DataFrame, mark: dt.datetime | None, counter: int = 0, run_time: dt.datetime | None = None) -> DataFrame:
@@ -83,8 +86,7 @@ def incremental_load(store: TableStore, raw: DataFrame, mark: dt.datetime | None
         counter = int(props.get("next_id", 1)) - 1
     cand = raw if mark is None else raw.filter(F.col("start_time") > F.lit(mark).cast("timestamp_ntz"))
     valid, rejected = trace_conform_from(cand)
-    tag = f"after:{mark.isoformat() if mark else 'start'}"
-    _quarantine(store, rejected, tag)
+    _quarantine(store, rejected)
     new = assign_identity(executions(valid), "id", ["start_time", "trace_id"], start=counter)
     rows = execution_log_rows(new, run_time)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("start_time").alias("m")).collect()[0]
@@ -119,10 +121,7 @@ def quarantine_load(store: TableStore, raw: DataFrame, run_time: dt.datetime | N
     ex = executions(valid)
     if store.exists(LOG_TABLE):
         ex = ex.join(store.read(LOG_TABLE).select("trace_id"), "trace_id", "left_anti")
-        seen = store.read(QUARANTINE_TABLE).select("trace_id", "reasons") if store.exists(QUARANTINE_TABLE) else None
-        if seen is not None:
-            rejected = rejected.join(seen.distinct(), (rejected["trace_id"].eqNullSafe(seen["trace_id"])) & (rejected["reasons"] == seen["reasons"]), "left_anti")
-    _quarantine(store, rejected, f"full:{counter}")
+    _quarantine(store, rejected)
     rows = execution_log_rows(assign_identity(ex, "id", ["start_time", "trace_id"], start=counter), run_time)
     n = rows.count()
     if n or not store.exists(LOG_TABLE):
@@ -166,8 +165,33 @@ def registry_upsert(store: TableStore, trace: DataFrame) -> DataFrame:
     seen = trace.select("database_name").filter(F.col("database_name").isNotNull()).distinct()
     missing = seen.join(known, fold(seen["database_name"]) == known["__k"], "left_anti")
     new = missing.groupBy(fold("database_name").alias("__k")).agg(F.min("database_name").alias("database_name")).select("database_name")
-    added_names = [r[0] for r in new.collect()]  # missing databases: a short list
-    merged = reg.select("database_name").unionByName(new)
-    store.replace(REGISTRY_TABLE, merged, properties={"last_added": added_names})
-    added = store.properties(REGISTRY_TABLE).get("last_added", [])
-    return store.read(REGISTRY_TABLE).withColumn("added", F.col("database_name").isin(added) if added else F.lit(False))
+    store.replace(REGISTRY_TABLE, reg.select("database_name").unionByName(new))
+    before = reg.select("database_name", F.lit(True).alias("known")).distinct()
+    return store.read(REGISTRY_TABLE).join(before, "database_name", "left").select("database_name", F.col("known").isNull().alias("added"))
+
+
+def identity_gaps_from(log: DataFrame, id_column: str = "log_id", bucket_ids: int = 1 << 20) -> DataFrame:
+    """Ranges of ids, from 1 up to the largest, that no row has, with the insert times on both
+    sides. The id before each row comes from a running maximum over buckets of ids, so no task
+    sorts the whole log."""
+    ids = log.filter(F.col(id_column) >= 1).select(F.col(id_column).alias("id"), F.struct(F.col(id_column).alias("id"), "inserted_at").alias("at"))
+    bucket = F.floor(F.col("id") / bucket_ids)
+    after = bucketed_running(ids, [], bucket, [F.col("id")], "at", "before", how="max", frame="rows", exclude_current=True)
+    first = F.coalesce(F.col("before.id"), F.lit(0)) + 1
+    return after.filter(F.col("id") > first).select(
+        first.cast("long").alias("first_id"), (F.col("id") - 1).cast("long").alias("last_id"), (F.col("id") - first).cast("long").alias("missing"),
+        F.col("before.inserted_at").alias("inserted_before"), F.col("at.inserted_at").alias("inserted_after"),
+    )
+
+
+def identity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids missing from the stored execution log."""
+    return identity_gaps_from(read_table(spark, tables_dir, "logged_executions"))
+
+
+IDENTITY_GAPS_SQL = """
+SELECT coalesce(p, 0) + 1 AS first_id, log_id - 1 AS last_id, log_id - 1 - coalesce(p, 0) AS missing, before AS inserted_before, inserted_at AS inserted_after
+FROM (SELECT log_id, inserted_at, lag(log_id) OVER w AS p, lag(inserted_at) OVER w AS before
+      FROM logged_executions WHERE log_id >= 1 WINDOW w AS (ORDER BY log_id))
+WHERE log_id > coalesce(p, 0) + 1
+"""

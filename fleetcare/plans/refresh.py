@@ -91,7 +91,7 @@ def environment_refresh_of(
             raise RuntimeError(f"{r['target_table']}: copied {r['rows_loaded']} rows, snapshot has {expected[r['source_table']]}")
     # The copies carry the catalog's description under their prefixed names.
     cat_copy = catalog.filter(F.col("database_name") == source).withColumn("table_name", F.concat(F.lit(prefix), "table_name"))
-    allow = read_table(spark, tables_dir, "purge_list").withColumn("table_name", F.concat(F.lit(prefix), F.ltrim(F.col("table_name"))))
+    allow = read_table(spark, tables_dir, "purge_list").withColumn("table_name", F.concat(F.lit(prefix), "table_name"))
     purge = {r["table_name"]: r for r in log_purge(store, cat_copy, allow, source).report.collect()}
     rows = []
     for r in restored:

@@ -17,6 +17,7 @@ from fleetcare.operators.binpack import pack_group
 from fleetcare.operators.dedup import files
 from fleetcare.plans.access import kind_counters, normalised_accesses
 from fleetcare.session import ensure_importable, run_dir
+from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import read_table
 
 MB = 1_048_576
@@ -41,19 +42,21 @@ def reserved_bytes(size: Column) -> Column:
     return F.ceil(size / F.lit(BLOCK)).cast("long") * F.lit(BLOCK)
 
 
-def append_history(df: DataFrame, path: str, partition: str = "record_date") -> DataFrame:
-    """Append report rows to a history table partitioned by date and read back the history
-    of the dates written. The set of dates is observed while the rows are written (a few
-    values per batch), so the report is computed once."""
-    import uuid
-
-    from pyspark.sql import Observation
-
-    obs = Observation(f"history_{uuid.uuid4().hex}")
-    df.observe(obs, F.collect_set(F.col(partition)).alias("dates")).write.mode("append").partitionBy(partition).parquet(path)
-    dates = list(obs.get["dates"] or [])
-    back = df.sparkSession.read.parquet(path)
-    return back.filter(F.col(partition).isin(dates)).select(*df.columns)
+def keep_history(df: DataFrame, location: str, date: str = "record_date") -> DataFrame:
+    """Add report rows to the history at ``location`` and return those of the dates reported. Rows
+    that the history held for these dates, from an earlier run, are replaced."""
+    store = TableStore(df.sparkSession, location)
+    df = df.persist()
+    try:
+        dates = df.select(date).distinct()
+        rows = df
+        if store.exists("history"):
+            rows = store.read("history").join(dates, date, "left_anti").select(*df.columns).unionByName(df)
+        store.replace("history", rows)
+        reported = [r[0] for r in dates.collect()]  # the days of one report
+    finally:
+        df.unpersist()
+    return store.read("history").filter(F.col(date).isin(reported))
 
 
 # ---------------------------------------------------------------- space
@@ -79,10 +82,10 @@ def table_space_from(inventory: DataFrame, as_of: str = SPACE_AS_OF) -> DataFram
     )
 
 
-def table_space_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_space_report(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     """Per-table space, appended to a table space history dated by the report time."""
     report = table_space_from(_files(spark, tables_dir))
-    return append_history(report, f"{run_dir(spark, 'table_space')}/history")
+    return keep_history(report, history or run_dir(spark, "table_space"))
 
 
 def database_space_from(inventory: DataFrame, as_of: str = SPACE_AS_OF) -> DataFrame:
@@ -110,9 +113,9 @@ def database_space_from(inventory: DataFrame, as_of: str = SPACE_AS_OF) -> DataF
     )
 
 
-def database_space_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def database_space_report(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     report = database_space_from(_files(spark, tables_dir))
-    return append_history(report, f"{run_dir(spark, 'database_space')}/history")
+    return keep_history(report, history or run_dir(spark, "database_space"))
 
 
 def database_assessment_from(inventory_db: DataFrame, inventory_files: DataFrame) -> DataFrame:
@@ -187,9 +190,9 @@ def fragmentation_from(inventory: DataFrame, access: DataFrame, record_date: str
     )
 
 
-def fragmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fragmentation_report(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     report = fragmentation_from(_files(spark, tables_dir), read_table(spark, tables_dir, "table_access"))
-    return append_history(report, f"{run_dir(spark, 'fragmentation')}/history")
+    return keep_history(report, history or run_dir(spark, "fragmentation"))
 
 
 def compaction_plan_from(inventory: DataFrame) -> DataFrame:
@@ -476,3 +479,20 @@ WHERE database_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NO
   AND NOT EXISTS (SELECT 1 FROM catalog_columns c WHERE c.database_name = f.database_name
                   AND c.schema_name = f.schema_name AND c.table_name = f.table_name)
 """
+
+
+# ---------------------------------------------------------------- space histories
+
+def space_history_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table space rows whose parent row is missing from the database space history."""
+    tables, databases = (read_table(spark, tables_dir, f"{n}_space_history") for n in ("table", "database"))
+    parents = databases.select(F.col("space_id").alias("database_space_id"))
+    orphans = tables.filter(F.col("database_space_id").isNotNull()).join(parents, "database_space_id", "left_anti")
+    return orphans.select("table_space_id", "database_space_id", *TABLE_KEYS, "recorded_at")
+
+
+SPACE_HISTORY_ORPHANS_SQL = """
+SELECT table_space_id, database_space_id, database_name, schema_name, table_name, recorded_at
+FROM table_space_history t
+WHERE database_space_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM database_space_history d WHERE d.space_id = t.database_space_id)
+"""

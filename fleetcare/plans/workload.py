@@ -271,10 +271,10 @@ def _calls(trace: DataFrame) -> DataFrame:
     )
 
 
-def duration_percentiles_from(trace: DataFrame, small_limit: int = 1_000_000) -> DataFrame:
+def duration_percentiles_from(trace: DataFrame) -> DataFrame:
     """Exact monthly nearest-rank median, 95th and 99th percentile durations per procedure."""
     calls = _calls(trace)
-    ranks = nearest_rank(calls, CALL_KEYS, "duration_us", PERCENTILES, small_limit=small_limit)
+    ranks = nearest_rank(calls, CALL_KEYS, "duration_us", PERCENTILES)
     mx = calls.groupBy(*CALL_KEYS).agg(F.max("duration_us").alias("max_us"))
     return ranks.join(mx, CALL_KEYS).select(*CALL_KEYS, "n", "p50_us", "p95_us", "p99_us", "max_us")
 
@@ -338,7 +338,10 @@ def duration_anomalies_from(trace: DataFrame, days: int = 28, min_n: int = 30, s
     ).filter(F.col("baseline_n") >= min_n)
     n = F.col("baseline_n").cast("double")
     mean = F.col("__s").cast("double") / n
-    var = F.col("__ss").cast("double") / n - mean * mean
+    # n * sum of squares - square of the sum, in whole numbers: as doubles, two nearly equal
+    # values would lose a small deviation. Doubles only where the products pass 38 digits.
+    spread = F.try_subtract(F.try_multiply(F.col("__ss"), F.col("baseline_n").cast("decimal(38,0)")), F.try_multiply("__s", "__s"))
+    var = F.coalesce(spread.cast("double") / (n * n), F.col("__ss").cast("double") / n - mean * mean)
     base = base.select(
         "database_name", "object_name", "__day", "baseline_n",
         mean.alias("baseline_mean"),
@@ -381,13 +384,13 @@ def concurrency_peak_from(trace: DataFrame) -> DataFrame:
         "server_name", F.explode(F.sequence(F.to_date("start_time"), last_day)).alias("d")
     ).distinct()
     midnights = days.select("server_name", F.col("d").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"))
-    # An end exactly at midnight is the only event that can fall on a day no interval
-    # overlaps; where the day is overlapped, the midnight row is its peer with the same count.
-    moves = moves.filter((F.col("delta") == 1) | (F.col("t") != F.date_trunc("day", F.col("t"))))
     events = moves.unionByName(midnights)
     run = bucketed_running(
         events, ["server_name"], hour_start("t"), [F.col("t")], "delta", "running", how="sum", frame="range"
     )
+    # An end exactly at midnight is the only event that can fall on a day no interval overlaps. It
+    # counts in the sum, but its row goes: on an overlapped day the midnight row has the same count.
+    run = run.filter((F.col("delta") != -1) | (F.col("t") != F.date_trunc("day", F.col("t"))))
     # Largest count, and among equal counts the earliest instant, in one aggregation.
     best = F.max(F.struct(F.col("running"), (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)")).alias("neg")))
     per_day = run.groupBy("server_name", F.to_date("t").alias("day")).agg(best.alias("b"))

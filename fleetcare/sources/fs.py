@@ -4,6 +4,9 @@ through Spark readers and writers."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,21 +40,45 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` so that readers see either the old or the new content:
-    the bytes go to a side file first, which is then renamed over the target."""
-    fs, p = _resolve(spark, path)
-    jvm = spark.sparkContext._jvm
-    side = jvm.org.apache.hadoop.fs.Path(path + ".writing")
-    out = fs.create(side, True)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file or folder to a path that doesn't exist yet."""
+    fs, p = _resolve(spark, source)
+    _, q = _resolve(spark, target)
+    fs.mkdirs(q.getParent())
+    if fs.exists(q) or not fs.rename(p, q):
+        raise OSError(f"could not publish {target}")
+
+
+def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    found = (re.fullmatch(rf"{re.escape(name)}\.(\d+)\.json", n) for n in list_names(spark, folder))
+    return sorted(int(m[1]) for m in found if m)
+
+
+def publish(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make ``text`` the newest version of ``name`` in ``folder``.
+
+    Each version is a file of its own that appears under its number only when it is complete;
+    earlier ones stay. A job stopped at any point so leaves the last version readable."""
+    fs, _ = _resolve(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    side = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    out = fs.create(path(side), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(side, p):
-        raise OSError(f"could not publish {path}")
+    rename(spark, side, f"{folder}/{name}.{max(_versions(spark, folder, name), default=0) + 1:08d}.json")
+
+
+def newest(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The newest version of ``name`` in ``folder``, or None."""
+    versions = _versions(spark, folder, name)
+    return read_text(spark, f"{folder}/{name}.{versions[-1]:08d}.json") if versions else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _resolve(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,7 +1,7 @@
 """Labelled, compressed snapshots of a database's tables and their restore.
 
-Layout: ``<root>/<database>/gen-000001/<table>/`` holds one Parquet folder per table and
-``<root>/<database>/_manifest.json`` names the current generation with each table's schema,
+Layout: ``<root>/<database>/gen-000001-<attempt>/<table>/`` holds one Parquet folder per table and
+the newest ``_manifest.<number>.json`` names the current generation with each table's schema,
 row count, identity column and next id. A new snapshot writes a new generation and publishes
 its manifest only after every table is written, so a stopped run leaves the previous snapshot
 readable. The previous generation is then no longer referenced (retired) but left on disk.
@@ -45,12 +45,12 @@ def each_table(fn, items: list, workers: int = TABLE_JOBS) -> list:
         return list(pool.map(fn, items))
 
 
-def _manifest_path(root: str, database: str) -> str:
-    return f"{root.rstrip('/')}/{database}/_manifest.json"
+def _folder(root: str, database: str) -> str:
+    return f"{root.rstrip('/')}/{database}"
 
 
 def read_manifest(spark: SparkSession, root: str, database: str) -> dict | None:
-    text = fs.read_text(spark, _manifest_path(root, database))
+    text = fs.newest(spark, _folder(root, database), "_manifest")
     return json.loads(text) if text else None
 
 
@@ -63,7 +63,7 @@ def snapshot_write(spark: SparkSession, tables: dict[str, SnapshotTable], root:
         raise ValueError("a database name is required")
     old = read_manifest(spark, root, database)
     gen = (old["generation"] if old else 0) + 1
-    base = f"{root.rstrip('/')}/{database}/gen-{gen:06d}"
+    base = f"{_folder(root, database)}/gen-{gen:06d}-{uuid.uuid4().hex}"
 
     def write_one(item: tuple[str, SnapshotTable]) -> dict:
         name, t = item
@@ -87,7 +87,7 @@ def snapshot_write(spark: SparkSession, tables: dict[str, SnapshotTable], root:
         "database": database, "label": label, "generation": gen, "compression": compression,
         "tables": entries, "retired": (old.get("retired", []) + [old["generation"]]) if old else [],
     }
-    fs.write_text(spark, _manifest_path(root, database), json.dumps(manifest, sort_keys=True))
+    fs.publish(spark, _folder(root, database), "_manifest", json.dumps(manifest, sort_keys=True))
     return manifest_frame(spark, manifest)
 
 

@@ -1,16 +1,18 @@
 """A folder of Parquet tables that can be replaced, appended to and emptied safely.
 
 Each table lives in ``<root>/<name>/``. Its rows are in generation folders (``g000001/``,
-each holding one or more committed batch folders), and ``_table.json`` names the current
-generation, its batches, the schema and table properties such as the identity counter. A
-change writes new files first and then publishes a new ``_table.json`` in one rename, so a
-reader, or a job stopped half way, always sees the previous or the next state, never a mix.
+each holding one or more batch folders), and the newest ``_table.<number>.json`` names the
+current generation, its batches, the schema and table properties such as the identity counter.
+A change writes its rows to a folder of its own first and then publishes a new metadata file, so
+a reader always sees the previous or the next state, and a write that failed or was stopped can
+be run again.
 Earlier generations are left in place (unreferenced) rather than deleted.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +40,8 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _meta_path(self, name: str) -> str:
-        return f"{self.path(name)}/_table.json"
-
     def state(self, name: str) -> TableState | None:
-        text = fs.read_text(self.spark, self._meta_path(name))
+        text = fs.newest(self.spark, self.path(name), "_table")
         if text is None:
             return None
         m = json.loads(text)
@@ -50,7 +49,7 @@ class TableStore:
 
     def _publish(self, name: str, st: TableState) -> None:
         body = {"generation": st.generation, "batches": st.batches, "schema": st.schema.jsonValue(), "properties": st.properties}
-        fs.write_text(self.spark, self._meta_path(name), json.dumps(body, sort_keys=True))
+        fs.publish(self.spark, self.path(name), "_table", json.dumps(body, sort_keys=True))
 
     def exists(self, name: str) -> bool:
         return self.state(name) is not None
@@ -114,7 +113,7 @@ class TableStore:
         """Make ``df`` the table's content as a new generation, then publish it."""
         old = self.state(name)
         gen = (old.generation if old else 0) + 1
-        folder = f"g{gen:06d}/b000000"
+        folder = f"g{gen:06d}/b-{uuid.uuid4().hex}"
         self._write_batch(name, df, folder)
         props = dict(old.properties) if (old and keep_properties) else {}
         props.update(properties or {})
@@ -128,7 +127,7 @@ class TableStore:
         old = self.state(name)
         if old is None:
             return self.replace(name, df, properties)
-        folder = f"g{old.generation:06d}/b{len(old.batches) + 1:06d}"
+        folder = f"g{old.generation:06d}/b-{uuid.uuid4().hex}"
         self._write_batch(name, df.select(*[c.name for c in old.schema.fields]), folder)
         props = dict(old.properties)
         props.update(properties or {})

@@ -10,16 +10,18 @@ from fleetcare.functions.names import lower
 from fleetcare.plans.access import KINDS, LAST
 from fleetcare.plans.workload import SUMMARY_KEYS, summary_from_sums
 from fleetcare.session import run_dir
+from fleetcare.sources import fs
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TABLE_ACCESS, TRACE_LOG
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """``<folder>/<name>.parquet`` (or a folder of arriving files matching it) as a stream."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.parquet(folder)
+def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """A table as a stream: the part files of the folder ``<folder>/<name>.parquet``, or the files
+    in ``folder`` whose names begin with ``name``."""
+    reader, table = spark.readStream.schema(schema), f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def _drain(query) -> None:
@@ -30,7 +32,16 @@ def _drain(query) -> None:
 
 def merge_by_key(store: TableStore, table: str, batch: DataFrame, keys: list[str]) -> None:
     """Replace the rows of ``table`` whose key occurs in ``batch`` by the batch's rows (a
-    merge; replaying the same batch gives the same table)."""
+    merge; replaying the same batch gives the same table). The batch is read twice, so it is
+    kept for the time of the merge and its stateful work runs once."""
+    batch = batch.persist()
+    try:
+        _merge(store, table, batch, keys)
+    finally:
+        batch.unpersist()
+
+
+def _merge(store: TableStore, table: str, batch: DataFrame, keys: list[str]) -> None:
     if not store.exists(table):
         store.replace(table, batch)
         return
@@ -60,7 +71,7 @@ def run_trace_ingest(spark: SparkSession, source: DataFrame, checkpoint: str, si
 
 def trace_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "trace_ingest")
-    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG, max_files=1)
+    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG)
     return run_trace_ingest(spark, src, f"{root}/checkpoint", f"{root}/sink")
 
 
@@ -94,7 +105,7 @@ def run_trace_hourly(spark: SparkSession, source: DataFrame, checkpoint: str, st
 
 def trace_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "trace_hourly")
-    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG, max_files=1)
+    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG)
     return run_trace_hourly(spark, src, f"{root}/checkpoint", TableStore(spark, f"{root}/tables"))
 
 
@@ -124,7 +135,7 @@ def run_access_usage(spark: SparkSession, source: DataFrame, checkpoint: str, st
 
 def access_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "access_usage_stream")
-    src = stream_table(spark, tables_dir, "table_access", TABLE_ACCESS, max_files=1)
+    src = stream_table(spark, tables_dir, "table_access", TABLE_ACCESS)
     return run_access_usage(spark, src, f"{root}/checkpoint", TableStore(spark, f"{root}/tables"))
 
 
@@ -153,7 +164,7 @@ def run_summary_upsert(spark: SparkSession, source: DataFrame, checkpoint: str,
 
 def execution_summary_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "summary_stream")
-    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG, max_files=1)
+    src = stream_table(spark, tables_dir, "trace_log", TRACE_LOG)
     return run_summary_upsert(spark, src, f"{root}/checkpoint", TableStore(spark, f"{root}/tables"))
 
 

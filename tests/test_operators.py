@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from fleetcare.operators.binpack import first_fit_decreasing
 from fleetcare.operators.constraints import conform, foreign_key_orphans, primary_key_violations_of
 from fleetcare.operators.identity import assign_identity, high_water
+from fleetcare.operators.partitions import partitions_for
 from fleetcare.operators.ranks import nearest_rank
 from fleetcare.operators.running import bucketed_running
 
 
-def test_nearest_rank_both_paths_match_brute_force(spark):
+def test_nearest_rank_matches_brute_force(spark):
     rng = random.Random(3)
     rows = []
     for g, n in (("hot", 400), ("warm", 37), ("one", 1)):
@@ -23,15 +24,15 @@ def test_nearest_rank_both_paths_match_brute_force(spark):
     rows += [("ties", 5)] * 90
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p50": Fraction(1, 2), "p95": Fraction(95, 100), "p99": Fraction(99, 100)}
-    for limit in (10, 1_000_000):
-        got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", probs, small_limit=limit, accuracy=100).collect()}
+    for accuracy in (100, 10_000):
+        got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", probs, accuracy=accuracy).collect()}
         for g in ("hot", "warm", "one", "ties"):
             vals = sorted(v for gg, v in rows if gg == g and v is not None)
             n = len(vals)
             assert got[g]["n"] == n
             for name, p in probs.items():
                 k = math.ceil(p * n)
-                assert got[g][name] == vals[k - 1], (limit, g, name)
+                assert got[g][name] == vals[k - 1], (accuracy, g, name)
 
 
 def test_bucketed_running_equals_plain_window(spark):
@@ -93,3 +94,10 @@ def test_key_checks_keep_every_row(spark):
     assert sorted(r["k"] for r in foreign_key_orphans(df, parent, ["k"]).collect()) == [2]
     valid, rejected = conform(df, ["k"], {"s": 0})
     assert valid.count() + rejected.count() == df.count()
+
+
+def test_partitions_follow_the_input_bytes(spark, sf001):
+    trace = spark.read.parquet(f"{sf001}/trace_log.parquet")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(trace) == least
+    assert partitions_for(trace, 10_000) > 10 * least
