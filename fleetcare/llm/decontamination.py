@@ -25,11 +25,13 @@ NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"  # each stands before the value it m
 def marked_words(text: Column) -> Column:
     """A text's words in lower case, with a mark before each number, name and unit. A name is a
     capitalised word that follows one in lower case without punctuation between them."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x03]", " ")
+    plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
     named = F.regexp_replace(plain, r"(?<=\p{Ll} )(?=\p{Lu}\p{Ll})", NAME)
     numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}.,])(?=\p{N})", NUMBER)
-    measured = F.regexp_replace(F.lower(numbered), rf"(?<=\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + UNIT)
-    return F.trim(F.regexp_replace(measured, r"(?:(?![\x01-\x03])[^\p{L}\p{N}.,]|[.,](?!\p{N}))+", " "))
+    measured = F.regexp_replace(numbered, rf"(?i)(?<=\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + UNIT)
+    marked = F.lower(F.when(plain.rlike(r"\p{N}"), measured).otherwise(named))
+    # Points and commas stay inside of numbers only.
+    return F.trim(F.regexp_replace(F.regexp_replace(marked, r"[.,]+(?!\p{N})", " "), r"[^\p{L}\p{N}.,\x01-\x03]+", " "))
 
 
 def template(marked: Column) -> Column:
@@ -40,7 +42,8 @@ def template(marked: Column) -> Column:
 def windows_of(marked: Column) -> Column:
     """Hashes of all windows of template words, in order; none for texts of fewer words."""
     hashes = lambda words: F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return let(F.split(template(marked), " "), lambda words: F.when(F.size(words) >= WINDOW, hashes(words)))
+    words = F.transform(F.split(template(marked), " "), lambda word: F.xxhash64(word))
+    return let(words, lambda words: F.when(F.size(words) >= WINDOW, hashes(words)))
 
 
 def window_filter(hashes: DataFrame) -> Column:
@@ -74,8 +77,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("marked"))
     hits = (
         texts.select("doc", "marked", F.filter(F.transform(windows_of(F.col("marked")), lambda h, i: F.struct(i.alias("pos"), h.alias("hash"))), lambda w: maybe(w["hash"])).alias("windows"))
-        .filter(F.size("windows") > 0)
-        .select("doc", F.split("marked", " ").alias("words"), F.explode("windows").alias("w"))
+        # An inner explode would have the optimizer test first whether there are windows, and so make
+        # them twice.
+        .select("doc", F.split("marked", " ").alias("words"), F.explode_outer("windows").alias("w"))
+        .filter(F.col("w.hash").isNotNull())
         .select("doc", F.col("w.pos").alias("pos"), F.col("w.hash").alias("hash"), F.slice("words", F.col("w.pos") + 1, WINDOW).alias("doc_words"))
     )
     matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
