@@ -42,6 +42,7 @@ WORD_BYTES = bytes(
     b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20
     for b in range(256)
 )
+LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
@@ -125,7 +126,7 @@ def scan(text: bytes) -> tuple[int, list[dict]]:
         seen += line.count(" ", at, start)
         at = start
         found.append({"kind": "phrase", "labels": [label], "expression": phrase, "word": seen, "freedom": licence(label)[1]})
-    raw = text.decode("latin-1").lower()
+    raw = text.translate(LOWER).decode("latin-1")
     at = seen = 0
     for end, tag in tags.iter(raw):
         start = end - len(tag) + 1
@@ -134,7 +135,7 @@ def scan(text: bytes) -> tuple[int, list[dict]]:
         stop = raw.find("\n", end)
         expression = raw[end + 1 : stop if stop >= 0 else len(raw)].strip(" \t\r*/#->")
         if value := evaluate(expression):
-            found.append({"kind": "tag", "labels": sorted(value[0]), "expression": expression, "word": seen, "freedom": value[1]})
+            found.append({"kind": "tag", "labels": sorted(value[0]), "expression": expression.encode("latin-1").decode("utf-8"), "word": seen, "freedom": value[1]})
     return len(words), found
 
 

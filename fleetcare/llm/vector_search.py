@@ -3,8 +3,8 @@
 Each dimension is a query term and its column of vector components a posting list. A query's terms
 are ordered by the most that each can add to a score. The essential ones, without which no vector
 can reach the current k-th best score, are traversed for all vectors; the others are probed only
-for vectors that stay competitive. Vectors and queries meet in blocks of bounded size, and the best
-of all blocks are merged.
+for vectors that stay competitive. Vectors and queries meet in blocks of bounded size; inside a block
+a query goes from part to part with the best found so far, and the best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from fleetcare.session import ensure_importable
 
 PROBED_AT_ONCE = 8
+PART = 2048  # vectors after which a query's k-th best score is raised
 EXACT = 2.0**53  # below it, sums of whole numbers are exact in double precision
 
 
-def top_of_block(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, own: int, k: int, high: np.ndarray, low: np.ndarray, best: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best (scores, ids) of ``best`` and one block of vectors, ties to smaller ids.
+def top_of_part(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, own: int, k: int, high: np.ndarray, low: np.ndarray, best: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best (scores, ids) of ``best`` and one part of a block, ties to smaller ids.
 
     ``postings`` has a row per dimension; ``high`` and ``low`` are its largest and smallest values."""
     bounds = np.maximum(query * high, query * low)
@@ -60,20 +61,24 @@ def whole(vectors: pa.ChunkedArray, scale: float) -> np.ndarray:
     return out
 
 
-def search_block(queries: pa.Table, vectors: pa.Table, k: int, scale: float) -> pa.Table:
+def search_block(queries: pa.Table, vectors: pa.Table, k: int, scale: float, part: int = PART) -> pa.Table:
     """The ``k`` best vectors of one block for each query of another."""
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and vectors.num_rows:
         q, v = whole(queries["vector"], scale), whole(vectors["vector"], scale)
         dims = min(q.shape[1], v.shape[1])
-        q, postings, ids = q[:, :dims], np.ascontiguousarray(v[:, :dims].T), vectors["vec_id"].to_numpy()
+        q, ids = q[:, :dims], vectors["vec_id"].to_numpy()
         exact = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * max(dims, 1) < EXACT
-        high, low = postings.max(axis=1, initial=-np.inf), postings.min(axis=1, initial=np.inf)
-        nothing = (np.empty(0), np.empty(0, np.int64))
+        parts = []
+        for at in range(0, len(v), part):
+            postings = np.ascontiguousarray(v[at : at + part, :dims].T)
+            parts.append((postings, ids[at : at + part], postings.max(axis=1), postings.min(axis=1)))
         for own, query in zip(queries["vec_id"].to_pylist(), q):
             if exact and dims:
-                scores, best = top_of_block(query, postings, ids, own, k, high, low, nothing)
-                ranked = [(int(s), int(i)) for s, i in zip(scores, best)]
+                best = (np.empty(0), np.empty(0, np.int64))
+                for postings, part_ids, high, low in parts:
+                    best = top_of_part(query, postings, part_ids, own, k, high, low, best)
+                ranked = [(int(s), int(i)) for s, i in zip(*best)]
             else:  # whole numbers beyond double precision: sum them as Python integers
                 terms = [int(x) for x in query]
                 sums = [(sum(a * int(b) for a, b in zip(terms, row)), int(i)) for row, i in zip(v, ids) if i != own]

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ def test_licence_places_and_expressions(spark):
     assert found[4]["findings"] == []
     assert licences.evaluate("gpl-2.0 with classpath-exception-2.0")[1] > licences.evaluate("gpl-2.0")[1]
     assert licences.evaluate("(mit or gpl") is None
+    assert licences.scan("SPDX-License-Identifier: MIT für É".encode())[1][0]["expression"] == "mit für É"
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -216,6 +218,15 @@ def test_top_k_matches_brute_force(spark):
     assert vector_search.top_k(df.filter("false"), df).count() == 0
 
 
+def test_top_k_keeps_ties_when_the_threshold_rises():
+    rng = np.random.default_rng(6)
+    few = np.round(rng.normal(size=(400, 6)))  # many equal scores
+    table = lambda ids: pa.table({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array([few[i].tolist() for i in ids], pa.list_(pa.float32()))})
+    found = vector_search.search_block(table(range(0, 400, 20)), table(range(400)), 10, 1.0, part=30).to_pylist()
+    wanted = [(q, s, i) for q in range(0, 400, 20) for s, i in sorted(((-int(few[q] @ few[i]), i) for i in range(400) if i != q))[:10]]
+    assert [(r["query_id"], -r["score"], r["vec_id"]) for r in found] == wanted
+
+
 def test_digest_of_an_empty_text():
     assert warc.digest_of(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert hashlib.sha1(b"").hexdigest().startswith("da39")
