@@ -8,6 +8,7 @@ backpropagation through time on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from fleetcare.llm.batches import map_batches
 
 SPAN = 24  # bytes read in one go; longer words are read in parts
 CACHED_WORDS = 400_000
+AT_ONCE = 1 << 22  # bytes of text whose words a task holds at the same time
 LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
 
 
@@ -27,6 +29,17 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
+def portions(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in turn, from about ``AT_ONCE`` bytes at a time."""
+    at = 0
+    while at < len(text):
+        end = at + AT_ONCE
+        while end < len(text) and LETTERS[text[end]] != 0x20:
+            end += 1
+        yield words_of(text[at:end])
+        at = end
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -168,21 +181,35 @@ def identify(docs: DataFrame, model: Model | None, keep: list[str], text_col: st
     def run(batches):
         known: dict[bytes, int] = {}
         table = np.zeros((0, 1), np.float32)
-        for batch in batches:
-            texts = [words_of(t.as_py()) if has else [] for t, has in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1).to_pylist())]
+
+        def add(waiting: list[tuple[int, list[bytes]]], totals: np.ndarray) -> None:
+            """Add the words' sums to those of their documents; only new words are read."""
+            nonlocal known, table
             if len(known) > CACHED_WORDS:
                 known = {}
-            if model:
-                new = [w for w in dict.fromkeys(w for words in texts for w in words) if w not in known]
-                table = np.concatenate([table[: len(known)], model.sums(new)]) if known else model.sums(new)
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-            labels, scores = [], []
-            for words in texts:
-                total = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64) if words and model else None
-                best = int(np.argmax(total[:-1])) if total is not None else 0
-                labels.append("und" if total is None else model.languages[best])
-                scores.append(0.0 if total is None else min(1.0, float(total[best] / total[-1])))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(labels, pa.string()), pa.array(scores, pa.float64())], names=[*keep, "lang_pred", "score"])
+            new = [w for w in dict.fromkeys(w for _, words in waiting for w in words) if w not in known]
+            table = np.concatenate([table[: len(known)], model.sums(new)]) if known else model.sums(new)
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            for row, words in waiting:
+                totals[row] += table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64)
+
+        for batch in batches:
+            totals = np.zeros((batch.num_rows, len(model.languages) + 1 if model else 1))
+            waiting, size = [], 0
+            for row, (text, has) in enumerate(zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1).to_pylist())):
+                for words in portions(text.as_py()) if has and model else ():
+                    waiting.append((row, words))
+                    size += sum(map(len, words)) + len(words)
+                    if size >= AT_ONCE:
+                        add(waiting, totals)
+                        waiting, size = [], 0
+            if waiting:
+                add(waiting, totals)
+            read = totals[:, -1] > 0
+            best = np.argmax(totals[:, :-1], axis=1) if model else np.zeros(batch.num_rows, np.int64)
+            labels = [model.languages[k] if has else "und" for k, has in zip(best.tolist(), read.tolist())]
+            scores = np.minimum(1.0, totals[np.arange(batch.num_rows), best] / np.where(read, totals[:, -1], 1.0))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(labels, pa.string()), pa.array(scores)], names=[*keep, "lang_pred", "score"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     kept = docs.select(*keep)
