@@ -165,13 +165,17 @@ class TokenIds(dict):
         self[part] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.words = {}
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.cache
 def token_ids(path: str) -> TokenIds:
-    """One cache for each Python worker."""
+    """One tokenizer for each Python worker. Workers outlive their tasks, which so have to ``forget``."""
     return TokenIds(path)
 
 
@@ -192,6 +196,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str
                         rows[name].append(value)
             types = dict(zip(rows, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())))
             yield pa.RecordBatch.from_arrays([pa.array(values, types[name]) for name, values in rows.items() if keep_ids or name != "ids"], names=[n for n in rows if keep_ids or n != "ids"])
+        cache.forget()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return map_batches(texts, run, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
