@@ -2,8 +2,9 @@
 
 A page is read into blocks: runs of text between block-level tags. The first pass decides the
 clear blocks: those in menus, notices, adverts and the like, those made of links, and long ones
-rich in stop words. The second pass gives each undecided block the label of its nearest decided
-neighbours. Where a page marks its article (``article``, ``main``), only blocks inside count.
+with few links or rich in stop words. The second pass gives each undecided block the label of its
+nearest decided neighbours. Where a page marks its article (``article``, ``main``), only blocks
+inside count, and there all but those made of links are text.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ STOP_WORDS = frozenset(
 )
 LONG = 70
 MANY_STOP_WORDS = 0.2
+FEW_LINKS = 0.2
 MOSTLY_LINKS = 0.5
 NAME = re.compile(r"[a-z]+")
 
@@ -146,10 +148,13 @@ class Blocks(HTMLParser):
 
 
 def decide(text: str, links: float) -> bool | None:
-    """Whether a block is article text, as far as the block alone shows it."""
+    """Whether a block is article text, as far as the block alone shows it. Long blocks with few
+    links are, in whatever language; stop words only speak for those with more."""
     if links > MOSTLY_LINKS:
         return False
     if len(text) >= LONG:
+        if links <= FEW_LINKS:
+            return True
         words = text.lower().split()
         if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MANY_STOP_WORDS * len(words):
             return True
@@ -181,8 +186,10 @@ def main_text(html: str) -> str:
     if len(by_place) > 1:
         by_place.pop(0, None)
     kept: list[int] = []
-    for blocks in by_place.values():
-        labels = settle([decide(*page.found[i][:2]) for i in blocks])
+    for place, blocks in by_place.items():
+        labels = [decide(*page.found[i][:2]) for i in blocks]
+        # In a marked article, a block made of links says nothing about its neighbours.
+        labels = [label is not False for label in labels] if place else settle(labels)
         kept += [i for i, good in zip(blocks, labels) if good]
     return "\n".join(page.found[i][0] for i in sorted(kept))
 

@@ -205,6 +205,14 @@ def test_main_text_rules():
     assert html_text.settle([None, True, None, None, False, None]) == [True, True, True, False, False, False]
 
 
+def test_main_text_in_any_language_beside_links():
+    polish = "Rzeka płynie powoli przez dolinę, a nad brzegiem stoją stare domy, których okna świecą wieczorem."
+    chinese = "清晨的河水慢慢流过山谷。"
+    links = "<p><a href=x>Zobacz także</a></p>"
+    assert html_text.main_text(f"<article><p>{polish}</p>{links}<p>{chinese}</p><p>{polish}</p></article>") == f"{polish}\n{chinese}\n{polish}"
+    assert html_text.main_text(f"<div>{links}<p>{polish}</p>{links}</div>") == polish
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = {i: rng.normal(size=8).astype(np.float32).tolist() for i in range(900)}
