@@ -15,8 +15,12 @@ from fleetcare.session import run_dir
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; texts without a letter go."""
-    found = language.identify(docs.select(F.struct("*").alias("doc"), "text"), language.fit(docs), ["doc"])
+    """Documents in some language; texts without a letter go. If no document is labelled, there is
+    nothing to learn languages from, and every text with a letter stays."""
+    model = language.fit(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs.select(F.struct("*").alias("doc"), "text"), model, ["doc"])
     return found.filter(F.col("lang_pred") != "und").select("doc.*")
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetcare.llm import decontamination, html_text, language, licences, line_dedup, near_duplicates, packing, url_filter, vector_search, warc
 
 WORDS = "river stone under morning light carries small boats toward distant harbour while gulls circle over quiet water".split()
@@ -117,6 +118,13 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
     assert {r["lang_pred"] for r in language.identify(odd, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_documents_stay_if_none_has_a_language_label(spark, docs, odd_texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.in_a_language(spark, unlabelled, "")
+    assert found.columns == unlabelled.columns
+    assert sorted(r["doc_id"] for r in found.collect()) == [i for i, t in enumerate(odd_texts) if re.search("[^\\W\\d_]", t or "")]
+
+
 def test_gradients_of_the_recurrent_network():
     rng = np.random.default_rng(0)
     layer = language.Direction(4, rng)
