@@ -1,9 +1,8 @@
 """Find documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of
-template words are hashed and joined with those of the benchmark. A match counts only if its slots
-are consistent: every value of the benchmark must stand for one and the same value in the document
-throughout the matched windows, and the other way round.
+template words are hashed and joined with those of the benchmark. The values need not map one to
+one: equal numbers of a question often count different things, and a copy may change only one.
 """
 
 from __future__ import annotations
@@ -84,14 +83,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .select("doc", F.col("w.pos").alias("pos"), F.col("w.hash").alias("hash"), F.slice("words", F.col("w.pos") + 1, WINDOW).alias("doc_words"))
     )
     matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
-    # One copy of an item lies at one shift. There, each slot value must have one counterpart.
-    pairs = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"].rlike(r"^[\x01-\x03]"))
-    copies = matched.groupBy("doc", "item_id", "shift").agg(F.countDistinct("item_pos").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.item_words"))) & (F.size("slots") == F.size(F.array_distinct("slots.doc_words")))
+    # One copy of an item lies at one shift.
+    copies = matched.groupBy("doc", "item_id", "shift").agg(F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("item_words") == F.col("doc_words")).alias("exact"))
     sizes = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("of"))
     return (
-        copies.filter(one_to_one).withColumn("exact", F.forall("slots", lambda p: p["item_words"] == p["doc_words"]))
-        .groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"))
+        copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"))
         .join(sizes, "item_id")
         .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact")
     )

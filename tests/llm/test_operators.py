@@ -144,7 +144,7 @@ def test_gradients_of_the_recurrent_network():
         assert grads[name][at] == pytest.approx(slope, rel=0.02, abs=2e-3)
 
 
-def test_leaks_with_other_values_but_consistent_slots(spark):
+def test_leaks_with_other_values(spark):
     question = "A train leaves the station at 7 km per hour and Anna waits for 7 hours before it comes back again"
     texts = {
         0: f"before it. {question} after that", 1: question.replace("7", "12").replace("Anna", "Maria"),
@@ -153,11 +153,18 @@ def test_leaks_with_other_values_but_consistent_slots(spark):
     docs = spark.createDataFrame([(k, v, 1) for k, v in texts.items()] + [(0, texts[0], 1)], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["exact"] for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(0, 1): True, (1, 1): False}
-    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [2, 3, 4, 5]
+    assert found == {(0, 1): True, (1, 1): False, (2, 1): False}
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [3, 4, 5]
     assert decontamination.find_leaks(docs, benchmark.filter("false")).count() == 0
 
 
+def test_leaks_whose_equal_numbers_become_different_ones(spark):
+    question = "how many fruits are in the bowl if we put 3 apples and 3 pears there"
+    docs = spark.createDataFrame([(1, question.replace("3 apples", "5 apples").replace("3 pears", "7 pears"))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert [(r["share"], r["exact"]) for r in found] == [(1.0, False)]
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
