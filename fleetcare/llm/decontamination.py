@@ -1,7 +1,8 @@
 """Find documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of
-template words are hashed and joined with those of the benchmark. The values need not map one to
+template words are hashed and joined with those of the benchmark, and so are windows of the words as
+they stand, for copies in other letter case and items full of numbers or names. The values need not map one to
 one: equal numbers of a question often count different things, and a copy may change only one.
 """
 
@@ -13,18 +14,20 @@ from pyspark.sql import functions as F
 
 from fleetcare.llm.expressions import let
 
-WINDOW = 8  # words that must match in a row
-MOST_SLOTS = 4  # placeholders that a window may hold at most
+WINDOW = 8  # words that must match in a row; all words of shorter items
+LEAST_WORDS = 4  # words besides placeholders that a template window must hold
 FILTER_WORDS = 1 << 13  # 64-bit words of the filter on window hashes
 #: Units of measure that follow a number.
 UNITS = "km|m|cm|mm|kg|g|mg|lb|oz|l|ml|s|ms|min|h|mph|kmh|usd|eur|gbp|dollars?|euros?|pounds?|cents?|miles?|feet|inches|meters?|metres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?"
-NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"  # each stands before the value it marks
+NUMBER, NAME, UNIT = MARKS = "\x01\x02\x03"  # each stands before the value it marks
+#: Characters that separate words as a space does.
+SPACES = "\t\n\x0b\f\r\x85\xa0\u2007\u2009\u2028\u2029\u202f\u3000"
 
 
 def marked_words(text: Column) -> Column:
     """A text's words in lower case, with a mark before each number, name and unit. A name is a
     capitalised word that follows one in lower case without punctuation between them."""
-    plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
+    plain = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), MARKS + SPACES, " " * len(MARKS + SPACES)), "  +", " ")
     named = F.regexp_replace(plain, r"(?<=\p{Ll} )(?=\p{Lu}\p{Ll})", NAME)
     numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}.,])(?=\p{N})", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?i)(?<=\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + UNIT)
@@ -38,11 +41,17 @@ def template(marked: Column) -> Column:
     return F.regexp_replace(marked, r"([\x01-\x03])[^ ]*", "$1")
 
 
-def windows_of(marked: Column) -> Column:
-    """Hashes of all windows of template words, in order; none for texts of fewer words."""
-    hashes = lambda words: F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    words = F.transform(F.split(template(marked), " "), lambda word: F.xxhash64(word))
-    return let(words, lambda words: F.when(F.size(words) >= WINDOW, hashes(words)))
+def literal(marked: Column) -> Column:
+    """Marked words without their marks."""
+    return F.translate(marked, MARKS, "")
+
+
+def windows_of(text: Column, sizes: list[int]) -> Column:
+    """Place and hash of all windows of so many words each."""
+    windows = lambda words, n: F.when(F.size(words) >= n, F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.struct(i.alias("pos"), F.xxhash64(F.slice(words, i + 1, n)).alias("hash"))))
+    none = F.array().cast("array<struct<pos:int,hash:bigint>>")
+    words = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+    return let(words, lambda words: F.concat(*[F.coalesce(windows(words, n), none) for n in sizes]))
 
 
 def window_filter(hashes: DataFrame) -> Column:
@@ -61,34 +70,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``item_id``, ``n_windows`` matched, ``share`` of the item's windows, and ``exact``: whether all
     slot values are those of the item.
 
-    Texts, or items, that are null or have fewer than ``WINDOW`` words match nothing. Repeated rows
-    and rows that share an id give one row. Windows of mostly placeholders don't count."""
-    items = benchmark.select(F.col(item_col).alias("item_id"), marked_words(F.col(item_text_col)).alias("marked")).distinct()
-    slots = lambda words: F.size(F.filter(words, lambda w: w.rlike(r"^[\x01-\x03]")))
-    asked = (
-        items.select("item_id", F.split("marked", " ").alias("words"), F.posexplode(windows_of(F.col("marked"))).alias("item_pos", "hash"))
-        .select("item_id", "item_pos", "hash", F.slice("words", F.col("item_pos") + 1, WINDOW).alias("item_words"))
-        .filter(slots(F.col("item_words")) <= MOST_SLOTS)
-    )
+    Items of fewer than ``WINDOW`` words are one window. Texts and items that are null or have no word
+    match nothing. Repeated rows and rows that share an id give one row. Windows of mostly placeholders
+    only match with the item's own values."""
+    items = benchmark.select(F.col(item_col).alias("item_id"), marked_words(F.col(item_text_col)).alias("marked")).filter("marked != ''").distinct()
+    items = items.withColumn("size", F.least(F.size(F.split("marked", " ")), F.lit(WINDOW)))
+    sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]
+    windows = lambda text: F.coalesce(*[F.when(F.col("size") == n, windows_of(text, [n])) for n in sizes])
+    words_at = lambda text: F.slice(F.split(text, " "), F.col("w.pos") + 1, F.col("size"))
+    entries = lambda kind, text: items.select("item_id", "marked", "size", F.explode(windows(text)).alias("w")).select(
+        "item_id", F.col("w.pos").alias("item_pos"), F.col("w.hash").alias("hash"), words_at(literal(F.col("marked"))).alias("item_words"),
+        F.size(F.filter(words_at(F.col("marked")), lambda w: ~w.rlike(r"^[\x01-\x03]"))).alias("plain"),
+    ).filter(kind).drop("plain")
+    asked = entries(F.col("plain") >= LEAST_WORDS, template(F.col("marked"))).union(entries(F.lit(True), literal(F.col("marked")))).distinct()
     bits = window_filter(asked.select("hash"))
     place = lambda h: F.pmod(h, F.lit(64 * FILTER_WORDS))
     maybe = lambda h: F.getbit(F.get(bits, F.shiftright(place(h), 6).cast("int")), place(h).bitwiseAND(F.lit(63)).cast("int")) == 1
     texts = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("marked"))
+    # Without marks, both kinds of windows are the same.
+    found = lambda text: F.filter(windows_of(text, sizes), lambda w: maybe(w["hash"]))
+    marked = F.col("marked")
+    both = F.when(marked.rlike(r"[\x01-\x03]"), F.concat(found(template(marked)), found(literal(marked)))).otherwise(found(marked))
     hits = (
-        texts.select("doc", "marked", F.filter(F.transform(windows_of(F.col("marked")), lambda h, i: F.struct(i.alias("pos"), h.alias("hash"))), lambda w: maybe(w["hash"])).alias("windows"))
+        texts.select("doc", "marked", both.alias("windows"))
         # An inner explode would have the optimizer test first whether there are windows, and so make
         # them twice.
-        .select("doc", F.split("marked", " ").alias("words"), F.explode_outer("windows").alias("w"))
+        .select("doc", F.split(literal(marked), " ").alias("words"), F.explode_outer("windows").alias("w"))
         .filter(F.col("w.hash").isNotNull())
         .select("doc", F.col("w.pos").alias("pos"), F.col("w.hash").alias("hash"), F.slice("words", F.col("w.pos") + 1, WINDOW).alias("doc_words"))
     )
     matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
     # One copy of an item lies at one shift.
-    copies = matched.groupBy("doc", "item_id", "shift").agg(F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("item_words") == F.col("doc_words")).alias("exact"))
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("of"))
+    copies = matched.groupBy("doc", "item_id", "shift").agg(F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("item_words") == F.slice("doc_words", 1, F.size("item_words"))).alias("exact"))
+    totals = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("of"))
     return (
         copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"))
-        .join(sizes, "item_id")
+        .join(totals, "item_id")
         .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact")
     )
 

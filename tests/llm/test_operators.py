@@ -165,6 +165,16 @@ def test_leaks_whose_equal_numbers_become_different_ones(spark):
     assert [(r["share"], r["exact"]) for r in found] == [(1.0, False)]
 
 
+def test_verbatim_leaks_of_short_slot_heavy_and_name_bearing_items(spark):
+    items = {
+        1: "Who painted the Night Watch?", 2: "What is 12 + 7 + 30 + 5 + 18 + 4?", 3: "in which old town did young Anna meet her friend Maria and then Peter again",
+    }
+    texts = {1: f"Well. {items[1]} Nobody", 2: f"So: {items[2]} Think", 3: items[3].upper(), 4: items[3].lower(), 5: items[3].replace(" ", "\n   "), 6: "what is 1 + 2 + 3 + 4 + 5 + 6 and who painted"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): (r["share"], r["exact"]) for r in found.collect()} == {(k, min(k, 3)): (1.0, True) for k in range(1, 6)}
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
