@@ -16,6 +16,10 @@ from fleetcare.llm.expressions import let
 
 WINDOW = 8  # words that must match in a row; all words of shorter items
 LEAST_WORDS = 4  # words besides placeholders that a template window must hold
+ENOUGH_WORDS = 6  # equal words in one window that make a leak by themselves
+ENOUGH_WINDOWS = 4  # matched windows that make a leak whatever their values
+ENOUGH_SHARE = 0.5  # share of an item's windows that does so too, if it is two windows at least
+SHORTEST = 3  # words of the shortest item whose verbatim copy is a leak
 FILTER_WORDS = 1 << 13  # 64-bit words of the filter on window hashes
 #: Units of measure that follow a number.
 UNITS = "km|m|cm|mm|kg|g|mg|lb|oz|l|ml|s|ms|min|h|mph|kmh|usd|eur|gbp|dollars?|euros?|pounds?|cents?|miles?|feet|inches|meters?|metres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?"
@@ -73,6 +77,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Items of fewer than ``WINDOW`` words are one window. Texts and items that are null or have no word
     match nothing. Repeated rows and rows that share an id give one row. Windows of mostly placeholders
     only match with the item's own values."""
+    return match_items(docs, benchmark, id_col, text_col, item_col, item_text_col).drop("n_same")
+
+
+def match_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``find_leaks`` with ``n_same``: the most equal words, values included, in one window."""
     items = benchmark.select(F.col(item_col).alias("item_id"), marked_words(F.col(item_text_col)).alias("marked")).filter("marked != ''").distinct()
     items = items.withColumn("size", F.least(F.size(F.split("marked", " ")), F.lit(WINDOW)))
     sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]
@@ -100,19 +109,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .select("doc", F.col("w.pos").alias("pos"), F.col("w.hash").alias("hash"), F.slice("words", F.col("w.pos") + 1, WINDOW).alias("doc_words"))
     )
     matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
+    same = F.size(F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"] == p["doc_words"]))
     # One copy of an item lies at one shift.
-    copies = matched.groupBy("doc", "item_id", "shift").agg(F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("item_words") == F.slice("doc_words", 1, F.size("item_words"))).alias("exact"))
+    copies = matched.withColumn("same", same).groupBy("doc", "item_id", "shift").agg(
+        F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("same") == F.size("item_words")).alias("exact"), F.max("same").alias("n_same")
+    )
     totals = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("of"))
     return (
-        copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"))
+        copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"), F.max("n_same").alias("n_same"))
         .join(totals, "item_id")
-        .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact")
+        .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact", "n_same")
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain benchmark questions."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leak")).distinct()
+    """``docs`` without the documents that contain benchmark questions.
+
+    One window of common words around placeholders also stands in ordinary sentences. A document
+    only goes if ``ENOUGH_WORDS`` words of a window are equal, if ``ENOUGH_WINDOWS`` windows or
+    ``ENOUGH_SHARE`` of the item match, or if it holds a short item of ``SHORTEST`` words or more verbatim."""
+    several = (F.col("n_windows") >= ENOUGH_WINDOWS) | (F.col("n_windows") > 1) & (F.col("share") >= ENOUGH_SHARE)
+    sure = (F.col("n_same") >= ENOUGH_WORDS) | several | F.col("exact") & (F.col("n_same") >= SHORTEST)
+    leaks = match_items(docs, benchmark, id_col, text_col).filter(sure).select(F.col(id_col).alias("_leak")).distinct()
     return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leak")), "left_anti")
 
 

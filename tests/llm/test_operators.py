@@ -175,6 +175,15 @@ def test_verbatim_leaks_of_short_slot_heavy_and_name_bearing_items(spark):
     assert {(r["doc_id"], r["item_id"]): (r["share"], r["exact"]) for r in found.collect()} == {(k, min(k, 3)): (1.0, True) for k in range(1, 6)}
 
 
+def test_ordinary_sentences_with_numbers_are_no_leaks(spark):
+    question = "the bill of 30 usd for 5 days was far too high so what did each guest of the small hotel pay"
+    texts = {1: "In spring the bill of 12 eur for 3 weeks came late", 2: question.replace("30 usd", "12 eur").replace("5 days", "3 weeks"), 3: "He asked: who wrote Hamlet?", 4: "nobody can define entropy here"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question), (2, "Who wrote Hamlet?"), (3, "Define entropy")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()) == [1, 2, 3, 4]
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [1, 4]
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
