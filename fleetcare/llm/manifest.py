@@ -22,29 +22,52 @@ FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTITION_BITS = 33  # monotonically increasing ids hold the partition above these bits
 
+DIGEST = 32  # bytes
+
 #: ``runs`` are the lowest inner nodes with their leaves, ``nodes`` all inner nodes above them. A node
-#: without children stands for a group's root and passes on what it gets.
-CLIMB_SQL = """
+#: without children stands for a group's root and passes on what it gets. Digests travel as bytes,
+#: but enter other digests as hex text.
+CLIMB_SQL = f"""
 WITH RECURSIVE climb(id, next, slot, siblings, folded, subroot, root) AS (
-    SELECT id, parent, slot, '', folded, CAST(NULL AS STRING), digest FROM {runs}
+    SELECT id, parent, slot, X'', folded, CAST(NULL AS BINARY), digest FROM {{runs}}
     UNION ALL
     SELECT c.id, n.parent, n.slot,
            CASE WHEN n.children IS NULL THEN c.siblings
-                ELSE concat(c.siblings, array_join(slice(n.children, 1, c.slot), ''), array_join(slice(n.children, c.slot + 2, {fanout}), '')) END,
+                ELSE concat(c.siblings, substring(n.children, 1, c.slot * {DIGEST}), substring(n.children, (c.slot + 1) * {DIGEST} + 1)) END,
            CASE WHEN n.children IS NULL THEN c.folded
-                ELSE transform(c.folded, f -> sha2(concat(array_join(slice(n.children, 1, c.slot), ''), f, array_join(slice(n.children, c.slot + 2, {fanout}), '')), 256)) END,
+                ELSE transform(c.folded, f -> unhex(sha2(lower(hex(concat(
+                    substring(n.children, 1, c.slot * {DIGEST}), f, substring(n.children, (c.slot + 1) * {DIGEST} + 1)))), 256))) END,
            CASE WHEN n.children IS NULL THEN n.digest ELSE c.subroot END,
            n.digest
-    FROM climb c JOIN {nodes} n ON n.id = c.next
+    FROM climb c JOIN {{nodes}} n ON n.id = c.next
 )
 SELECT id, siblings, folded, subroot, root FROM climb WHERE next IS NULL
 """
 
 
+def text(digests: Column) -> Column:
+    """Digests as hex text."""
+    return F.lower(F.hex(digests))
+
+
+def digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
+
+
+def others(children: Column, slot: Column) -> tuple[Column, Column]:
+    """The digests before and after one of the children."""
+    return F.substring(children, F.lit(1), slot * DIGEST), F.substring(children, (slot + 1) * DIGEST + 1, F.lit(FANOUT * DIGEST))
+
+
 def leaf_digest(values: list[Column]) -> Column:
-    """Hex SHA-256 of the values, each as byte count, colon and text, or ``-`` for null."""
+    """SHA-256 of the values, each as byte count, colon and text, or ``-`` for null."""
     texts = [v.cast("string") for v in values]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return digest(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]))
+
+
+def joined(digests: Column) -> Column:
+    """An array of digests as one value."""
+    return F.unhex(F.array_join(F.transform(digests, F.hex), ""))
 
 
 def numbered(rows: DataFrame, path: str, order: list[str]) -> DataFrame:
@@ -80,9 +103,9 @@ def store_levels(below: DataFrame, widest: int, level: int, path: str) -> list[D
     levels = []
     while widest > 1:
         level, widest = level + 1, -(-widest // FANOUT)
-        children = F.transform(F.sort_array(F.collect_list(F.struct("number", "digest"))), lambda c: c["digest"])
+        children = joined(F.transform(F.sort_array(F.collect_list(F.struct("number", "digest"))), lambda c: c["digest"]))
         above = below.filter("width > 1").groupBy("tree", F.floor(F.col("number") / FANOUT).alias("up")).agg(F.max("width").alias("below"), children.alias("children"))
-        above = above.select("tree", F.col("up").alias("number"), F.ceil(F.col("below") / FANOUT).alias("width"), "children", F.sha2(F.array_join("children", ""), 256).alias("digest"))
+        above = above.select("tree", F.col("up").alias("number"), F.ceil(F.col("below") / FANOUT).alias("width"), "children", digest(text(F.col("children"))).alias("digest"))
         above.select("*", *linked(level)).write.parquet(f"{path}/level_{level}")
         below = below.sparkSession.read.parquet(f"{path}/level_{level}")
         levels.append(below)
@@ -103,19 +126,25 @@ def build_manifest(docs: DataFrame, path: str, found: Column | None = None, id_c
     now = [found if found is not None and c == text_col else F.col(c) for c in fields]
     leaves = docs.select(
         F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-")).alias("tree"), F.col(id_col).alias("doc_id"),
-        leaf_digest([F.col(c) for c in fields]).alias("leaf"), leaf_digest(now).alias("found"), F.monotonically_increasing_id().alias("row"),
+        leaf_digest([F.col(c) for c in fields]).alias("leaf"), F.nullif(leaf_digest(now), leaf_digest([F.col(c) for c in fields])).alias("found"), F.monotonically_increasing_id().alias("row"),
     )
     leaves.write.parquet(f"{path}/unsorted")
     placed = numbered(spark.read.parquet(f"{path}/unsorted"), f"{path}/leaves", ["doc_id", "leaf", "row"])
 
     members = F.sort_array(F.collect_list(F.struct("number", "doc_id", "leaf", "found")))
     runs = placed.groupBy("tree", F.floor(F.col("number") / FANOUT).alias("run")).agg(F.max("width").alias("n"), members.alias("leaves"))
-    around = lambda i, own: F.concat(F.array_join(F.slice("leaves.leaf", 1, i), ""), own, F.array_join(F.slice("leaves.leaf", i + 2, FANOUT), ""))
+    runs = runs.withColumn("children", joined(F.col("leaves.leaf")))
     alone = F.col("n") == 1
+    found = F.transform("leaves", lambda leaf: F.coalesce(leaf["found"], leaf["leaf"]))
+
+    def fold(leaf: Column, i: Column) -> Column:
+        before, after = others(F.col("children"), i)
+        return digest(text(F.concat(before, leaf, after)))
+
     runs = runs.select(
-        "tree", F.col("run").alias("number"), F.ceil(F.col("n") / FANOUT).alias("width"), "leaves",
-        F.when(alone, F.col("leaves")[0]["leaf"]).otherwise(F.sha2(F.array_join("leaves.leaf", ""), 256)).alias("digest"),
-        F.when(alone, F.col("leaves.found")).otherwise(F.transform("leaves", lambda leaf, i: F.sha2(around(i, leaf["found"]), 256))).alias("folded"),
+        "tree", F.col("run").alias("number"), F.ceil(F.col("n") / FANOUT).alias("width"), F.col("leaves.doc_id").alias("doc_ids"), "children",
+        F.when(alone, F.col("children")).otherwise(digest(text(F.col("children")))).alias("digest"),
+        F.when(alone, found).otherwise(F.transform(found, fold)).alias("folded"),
     )
     runs.select("*", *linked(1)).write.parquet(f"{path}/level_1")
     runs = spark.read.parquet(f"{path}/level_1")
@@ -128,7 +157,7 @@ def build_manifest(docs: DataFrame, path: str, found: Column | None = None, id_c
     numbered(roots, f"{path}/groups", ["group"]).select("*", *linked(0)).withColumn("id", F.concat(F.lit("^"), "group")).write.parquet(f"{path}/roots")
     roots = spark.read.parquet(f"{path}/roots")
 
-    nodes = roots.select("id", "parent", "slot", F.lit(None).cast("array<string>").alias("children"), "digest")
+    nodes = roots.select("id", "parent", "slot", F.lit(None).cast("binary").alias("children"), "digest")
     for level in [*inner, *store_levels(roots, widest(roots), 0, f"{path}/top")]:
         nodes = nodes.unionByName(level.select("id", "parent", "slot", "children", "digest"))
     return runs, nodes
@@ -143,13 +172,15 @@ def verify(runs: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(limit, None)
     spark.conf.set(limit, "-1")  # a climb has as many rows as the dataset
     try:
-        spark.sql(CLIMB_SQL, runs=runs, nodes=nodes, fanout=FANOUT).write.parquet(path)
+        spark.sql(CLIMB_SQL, runs=runs, nodes=nodes).write.parquet(path)
     finally:
         spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
-    rows = runs.select("id", "leaves").join(spark.read.parquet(path), "id").select("*", F.posexplode("leaves").alias("i", "own"))
-    others = [F.array_join(F.slice("leaves.leaf", F.lit(1), F.col("i")), ""), F.array_join(F.slice("leaves.leaf", F.col("i") + 2, F.lit(FANOUT)), "")]
+    rows = runs.select("id", "doc_ids", "children").join(spark.read.parquet(path), "id").select("*", F.posexplode("doc_ids").alias("i", "doc_id"))
     folded = F.col("folded")[F.col("i")]
-    return rows.select("own.doc_id", "own.leaf", "subroot", "root", F.concat(*others, "siblings").alias("proof"), folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+    return rows.select(
+        "doc_id", text(F.substring("children", F.col("i") * DIGEST + 1, F.lit(DIGEST))).alias("leaf"), text(F.col("subroot")).alias("subroot"), text(F.col("root")).alias("root"),
+        text(F.concat(*others(F.col("children"), F.col("i")), "siblings")).alias("proof"), text(folded).alias("folded_root"), (folded == F.col("root")).alias("verified"),
+    )
 
 
 def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
