@@ -160,7 +160,15 @@ class Decoder:
         return b"".join([piece(i, b"") for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-encoder, decoder = functools.cache(Encoder), functools.cache(Decoder)  # one for each Python worker
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """One for each Python worker. Workers outlive their tasks, which so have to ``forget``."""
+    return Encoder(path)
+
+
+@functools.cache
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def encode_texts(rows: DataFrame, text_col: str, tokenizer: str) -> DataFrame:
