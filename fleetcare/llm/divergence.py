@@ -10,6 +10,8 @@ document holds so costs one short row per slab.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,7 @@ SCALE = 1_000_000_000
 GROUP_BITS, DOC_BITS, COUNT_BITS = 18, 15, 30
 NO_DOC = (1 << DOC_BITS) - 1
 SLAB_ROWS = NO_DOC
+SLAB_BYTES = 12 << 20  # of text, but at least one document
 
 BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint8)
@@ -73,6 +76,17 @@ def count_chunks(texts: pa.Array, groups: np.ndarray, languages: np.ndarray, min
     return chunks.dictionary.take(pa.array(chunk[rows])), language[rows], docs, lists
 
 
+def slabs(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of bounded size, so that counting takes little memory."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(), dtype=np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        room = (sizes[begin - 1] if begin else 0) + SLAB_BYTES
+        end = min(max(int(np.searchsorted(sizes, room, "right")), begin + 1), begin + SLAB_ROWS)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def chunk_places(docs: DataFrame, groups: list[tuple[str, str]], min_docs: int) -> DataFrame:
     """``language``, ``chunk``, ``slab``, ``docs`` and ``places`` of every slab of ``docs`` (columns
     ``lang``, ``source``, ``text``)."""
@@ -82,8 +96,7 @@ def chunk_places(docs: DataFrame, groups: list[tuple[str, str]], min_docs: int)
     def run(batches):
         numbers, slab = {group: i for i, group in enumerate(groups)}, TaskContext.get().partitionId() << 32
         for whole in batches:
-            for begin in range(0, whole.num_rows, SLAB_ROWS):
-                batch = whole.slice(begin, SLAB_ROWS)
+            for batch in slabs(whole, 2):
                 own = np.array([numbers[g] for g in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())], np.int64)
                 chunk, language, n, places = count_chunks(batch.column(2), own, languages, min_docs)
                 found = pa.RecordBatch.from_arrays(
@@ -101,10 +114,10 @@ def term_counts(docs: DataFrame, groups: list[tuple[str, str]], path: str, min_d
     """Occurrences ``n`` of each term in each group, for terms in at least ``min_docs`` documents of
     their language: ``language``, ``term``, ``grp``, ``n``. Intermediate tables are stored at ``path``."""
     spark = docs.sparkSession
-    chunk_places(docs, groups, min_docs).write.parquet(f"{path}/places")
+    chunk_places(docs, groups, min_docs).write.option("compression", "zstd").parquet(f"{path}/places")
     places = spark.read.parquet(f"{path}/places")
     distinct = places.groupBy("language", "chunk").agg(F.sum("docs").alias("docs"))
-    distinct.select("*", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")).write.parquet(f"{path}/vocabulary")
+    distinct.select("*", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")).write.option("compression", "zstd").parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
 
     # The most frequent chunk of a term gives the fewest documents it can have, their sum the most.
@@ -118,7 +131,7 @@ def term_counts(docs: DataFrame, groups: list[tuple[str, str]], path: str, min_d
     ).agg(F.sum(F.col("place").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))).alias("n"))
     per_group = per_doc.groupBy("language", "term", "sure", "grp").agg(F.sum("n").alias("n"), F.count("doc").alias("docs"))
     in_language = F.sum("docs").over(Window.partitionBy("language", "term"))
-    per_group.withColumn("docs", in_language).filter(F.col("sure") | (F.col("docs") >= min_docs)).select("language", "term", "grp", "n").write.parquet(f"{path}/counts")
+    per_group.withColumn("docs", in_language).filter(F.col("sure") | (F.col("docs") >= min_docs)).select("language", "term", "grp", "n").write.option("compression", "zstd").parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/counts")
 
 
@@ -192,14 +205,14 @@ def audit_sources(docs: DataFrame, path: str, min_docs: int = 10, top: int = 10)
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = names.join(kept, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0, ["terms", "lang_total", "total"])
     sources = sources.select("lang", "source", "terms", "lang_total", "total", F.when(F.col("terms") > 0, F.expr(share("0", "total", "terms"))).alias("zero"))
-    sources.write.parquet(f"{path}/sources")
+    sources.write.option("compression", "zstd").parquet(f"{path}/sources")
     sources = spark.read.parquet(f"{path}/sources")
 
     in_language = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     shares = counts.join(in_language, ["lang", "term"]).join(sources, ["lang", "source"]).select(
         "lang", "source", "term", "zero", F.expr(share("n", "total", "terms")).alias("p"), F.expr(share("lang_n", "lang_total", "terms")).alias("q")
     )
-    shares.write.parquet(f"{path}/shares")
+    shares.write.option("compression", "zstd").parquet(f"{path}/shares")
     shares = spark.read.parquet(f"{path}/shares")
     return spark.sql(PAIRS_SQL, shares=shares, groups=sources).unionByName(spark.sql(TERMS_SQL, shares=shares, top=top))
 
