@@ -20,6 +20,24 @@ def shape_reasons(required: list[str], limits: dict[str, int]) -> Column:
     return F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
 
 
+def value_problems(df: DataFrame, key: Column, required: list[str] = (), limits: dict[str, int] | None = None, decimals: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """One row per input row and column whose value does not fit the declared shape: ``row_key``,
+    ``column_name`` and ``problem``.
+
+    ``required`` columns must not be null, text must not be longer than its limit in UTF-16 code
+    units, and numbers rounded to the declared scale must fit DECIMAL(precision, scale); NaN and
+    infinities never fit. NULL passes unless required."""
+    checks = [(c, F.col(c).isNull(), "null") for c in required]
+    checks += [(c, utf16_length(F.col(c)) > n, "too_long") for c, n in (limits or {}).items()]
+    for c, (precision, scale) in (decimals or {}).items():
+        whole, limit = dict(df.dtypes)[c] in ("tinyint", "smallint", "int", "bigint"), 10 ** (precision - scale)
+        number = F.col(c).cast("decimal(38,0)") if whole else F.col(c).cast("double")
+        bound = F.lit(str(limit)).cast("decimal(38,0)") if whole else F.lit(float(limit) - 0.5 * 10.0**-scale)
+        checks.append((c, ~((number < bound) & (number > -bound)), "out_of_range"))
+    found = F.array(*[F.when(bad, F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem"))) for c, bad, problem in checks])
+    return df.select(key.alias("row_key"), F.explode(F.array_compact(found)).alias("found")).select("row_key", "found.*")
+
+
 def conform(df: DataFrame, required: list[str], limits: dict[str, int]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (valid, rejected); rejected rows carry a ``reasons`` array. Every input
     row lands in exactly one side."""

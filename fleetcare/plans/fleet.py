@@ -29,6 +29,15 @@ def unregistered_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unregistered_databases_from(read_table(spark, tables_dir, "trace_log"), read_table(spark, tables_dir, "db_registry"))
 
 
+def missing_databases(trace: DataFrame, registry: DataFrame) -> DataFrame:
+    """Trace databases that the registry lacks (ignoring case and trailing spaces), once per folded
+    name, spelled as first observed in binary order."""
+    known = registry.select(fold("database_name").alias("__k")).distinct()
+    seen = trace.select("database_name").filter(F.col("database_name").isNotNull()).distinct()
+    missing = seen.join(known, fold(seen["database_name"]) == known["__k"], "left_anti")
+    return missing.groupBy(fold("database_name").alias("__k")).agg(F.min("database_name").alias("database_name")).select("database_name")
+
+
 def fleet_reconciliation_from(inventory: DataFrame, registry: DataFrame, trace: DataFrame, inventory_files: DataFrame) -> DataFrame:
     """One row per normalised database name found anywhere, with where it was found and its
     first problem: unregistered, missing from the inventory, online without files, or ok."""

@@ -3,18 +3,16 @@ retention archiving and key-ordered (clustered) layout."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.functions.names import lower
-from fleetcare.functions.timeparts import month_start
+from fleetcare.functions.timeparts import month_start, ts
 from fleetcare.operators.identity import high_waters
 from fleetcare.operators.partitions import partitions_for
 from fleetcare.plans.catalog import listed_without_identity, purge_targets_from
-from fleetcare.sources import fs
 from fleetcare.sources.snapshot import each_table
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TOOLS_DATABASE, read_table
@@ -76,20 +74,43 @@ def truncate_reseed(store: TableStore, table: str, next_id: int) -> DataFrame:
 ARCHIVE_SCHEMA = "table_name string, rules array<bigint>, rows_before bigint, rows_kept bigint, rows_archived bigint"
 
 
+def _older(rules: list[list[str]]) -> Column:
+    """Rows that some (column, cutoff) rule archives; a NULL date never does."""
+    old = F.lit(False)
+    for column, cutoff in rules:
+        old = old | F.coalesce(F.col(column) < ts(cutoff), F.lit(False))
+    return old
+
+
+def _drop_archived(store: TableStore, archive: TableStore, table: str) -> int:
+    """Take the rows of the last published archive out of the table, unless that has been done.
+
+    The archive names the batches it was taken from and its rules. A table that still has these
+    batches lost its run after the archive was published; exactly those rows go, and rows that came
+    later stay. Returns how many went."""
+    last, st = archive.properties(table), store.state(table)
+    source = last.get("source_batches") or []
+    if not source or not set(source) <= set(st.batches):
+        return 0
+    kept = store.read_batches(table, st.schema, source).filter(~_older(last["rules"]))
+    later = [b for b in st.batches if b not in source]
+    store.replace(table, kept.unionByName(store.read_batches(table, st.schema, later)) if later else kept)
+    return int(last["rows"])
+
+
 def retention_archive(store: TableStore, checked_rules: DataFrame, archive_root: str, database: str = TOOLS_DATABASE) -> DataFrame:
-    """Move rows older than their rule's cutoff out of ``database``'s tables into a monthly
-    partitioned archive.
+    """Move rows older than their rule's cutoff out of ``database``'s tables into an archive.
 
     ``checked_rules`` is the output of the retention rule check; rules with status 'apply'
     are used. A row is archived when some applying rule of its table has its column strictly
-    before the cutoff (NULL never archives). The archive of a table generation is written to
-    a hidden folder of its own attempt and, when complete, moved to a folder named after that
-    generation before the table is replaced by its kept rows. A rerun finds a complete archive
-    and does not write it again, and what a stopped attempt left is never read."""
-    spark = store.spark
+    before the cutoff (NULL never archives). The archive is a store of its own at ``archive_root``
+    whose batches are split by month. A batch is published together with its rules and the batches
+    it was taken from; only then are its rows taken out of the table. A run that stopped in between is
+    finished by the next one, whatever cutoffs that one has, so that each row is in one place."""
+    spark, archive = store.spark, TableStore(store.spark, archive_root, store.compression)
     rules = (
         checked_rules.filter((lower("database_name") == database.lower()) & (F.col("status") == "apply"))
-        .select("rule_id", "table_name", "filter_column", "cutoff")
+        .select("rule_id", "table_name", "filter_column", F.col("cutoff").cast("string").alias("cutoff"))
         .orderBy("rule_id")
         .collect()
     )
@@ -101,30 +122,17 @@ def retention_archive(store: TableStore, checked_rules: DataFrame, archive_root:
             by_table.setdefault(t, []).append(r)
     out = []
     for t, rs in sorted(by_table.items()):
-        st = store.state(t)
-        df = store.read(t)
-        cols = {c.lower(): c for c in df.columns}
-        conds = [(F.col(cols[r["filter_column"].lower()]) < F.lit(r["cutoff"]).cast("timestamp_ntz"), cols[r["filter_column"].lower()]) for r in rs]
-        old = F.lit(False)
-        for c, _ in conds:
-            old = old | F.coalesce(c, F.lit(False))
-        month = F.coalesce(*[F.when(c, month_start(col)) for c, col in conds])
-        target = f"{archive_root.rstrip('/')}/{t}/source_generation={st.generation:06d}"
-        if fs.exists(spark, target):
-            archived = spark.read.parquet(target).count()
-        else:
-            obs = Observation(f"archive_{t}_{st.generation}")
-            attempt = f"{archive_root.rstrip('/')}/{t}/_attempts/{uuid.uuid4().hex}"
-            (
-                df.filter(old).withColumn("archive_month", month).observe(obs, F.count(F.lit(1)).alias("n"))
-                .write.partitionBy("archive_month").option("compression", store.compression).parquet(attempt)
-            )
-            fs.rename(spark, attempt, target)
-            archived = int(obs.get["n"])
-        kept_obs = Observation(f"kept_{t}_{st.generation}")
-        store.replace(t, df.filter(~old).observe(kept_obs, F.count(F.lit(1)).alias("n")),
-                      properties={"archived_generation": st.generation})
-        kept = int(kept_obs.get["n"])
+        archived = _drop_archived(store, archive, t)
+        df, batches = store.read(t), store.state(t).batches
+        columns = {c.lower(): c for c in df.columns}
+        now = [[columns[r["filter_column"].lower()], r["cutoff"]] for r in rs]
+        month = F.coalesce(*[F.when(F.col(c) < ts(cutoff), month_start(c)) for c, cutoff in now])
+        old = df.filter(_older(now))
+        found = old.count()
+        if found:
+            archive.append(t, old, {"source_batches": batches, "rules": now, "rows": found}, ("archive_month", month))
+            archived += _drop_archived(store, archive, t)
+        kept = store.read(t).count()
         out.append((t, sorted(int(r["rule_id"]) for r in rs), kept + archived, kept, archived))
     return spark.createDataFrame(out, ARCHIVE_SCHEMA)
 

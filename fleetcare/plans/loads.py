@@ -14,13 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.functions.names import fold
+from fleetcare.functions.timeparts import ts
 from fleetcare.operators.constraints import conform
 from fleetcare.operators.dedup import executions
 from fleetcare.operators.identity import assign_identity
+from fleetcare.operators.partitions import partitions_for
 from fleetcare.operators.running import bucketed_running
+from fleetcare.plans.fleet import missing_databases
 from fleetcare.plans.workload import execution_summary_from
-from fleetcare.session import run_dir
+from fleetcare.session import run_dir, shared_dir
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TRACE_LOG, read_table
 
@@ -135,6 +137,52 @@ def trace_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_load(store, raw)
 
 
+LOGGED_TABLE, REPAIRS_TABLE = "logged_executions", "log_repairs"
+LAST_PURGE = "2026-01-01 00:00:00"
+MEASURES = ["database_name", "object_name", "start_time", "cpu_ms", "reads", "writes"]
+
+
+def backfill_log(store: TableStore, raw: DataFrame, since: str = LAST_PURGE, run_time: dt.datetime | None = None) -> DataFrame:
+    """Make the stored execution log hold each execution captured since ``since`` exactly once, as
+    the raw trace has it now. Returns the log with the ``action`` of this run for each row.
+
+    The row first logged for an execution stays under its id and is corrected where it differs;
+    further rows of the same execution go. Executions that the log lacks are added with ids after
+    the largest one. Rows of other executions stay as they are. The log, its id counter and the list
+    of this run's changes are published in one step, so a stopped run is simply run again, and a
+    second run changes nothing."""
+    shared_dir(store.spark)
+    run_time = run_time or dt.datetime.now().replace(tzinfo=None)
+    valid, _ = trace_conform_from(raw.filter(F.col("captured_at") >= ts(since)))
+    due = executions(valid, ["trace_id", *MEASURES]).select("trace_id", F.struct(*MEASURES).alias("now"))
+    log = store.read(LOGGED_TABLE)
+    columns = log.columns
+    high = log.agg(F.max("log_id")).first()[0] or 0
+
+    first = log.groupBy("trace_id").agg(F.min("log_id").alias("first_id"))
+    rows = log.join(first, "trace_id").select("trace_id", F.struct("log_id", "inserted_at", *MEASURES).alias("row"), (F.col("log_id") == F.col("first_id")).alias("is_first"))
+    both = rows.join(due, "trace_id", "full").checkpoint()
+    stored = F.struct(*[F.col(f"row.{c}").alias(c) for c in MEASURES])
+    action = (
+        F.when(F.col("now").isNull(), "kept").when(~F.col("is_first"), "removed")
+        .when(stored.eqNullSafe(F.col("now")), "kept").otherwise("corrected")
+    )
+    value = F.when(F.col("now").isNull(), stored).otherwise(F.col("now"))
+    known = both.filter(F.col("row").isNotNull()).select("row.log_id", "trace_id", "row.inserted_at", action.alias("action"), value.alias("value"))
+    missing = both.filter(F.col("row").isNull()).select("trace_id", F.col("now").alias("value"))
+    added = assign_identity(missing, "log_id", ["value.start_time", "trace_id"], high, partitions_for(raw)).select(
+        "log_id", "trace_id", F.lit(run_time).cast("timestamp_ntz").alias("inserted_at"), F.lit("added").alias("action"), "value"
+    )
+    repaired = known.unionByName(added).select("log_id", "trace_id", "inserted_at", "action", "value.*")
+    after = repaired.filter("action <> 'removed'")
+    store.publish_together({
+        LOGGED_TABLE: store.prepare(LOGGED_TABLE, after.select(*columns), {"next_id": high + added.count() + 1}),
+        REPAIRS_TABLE: store.prepare(REPAIRS_TABLE, repaired.filter("action <> 'kept'").select("log_id", "trace_id", "action")),
+    })
+    changes = store.read(REPAIRS_TABLE).filter("action <> 'removed'").select("log_id", "action")
+    return store.read(LOGGED_TABLE).join(changes, "log_id", "left").select(*columns, F.coalesce("action", F.lit("kept")).alias("action"))
+
+
 SUMMARY_TABLE = "execution_summary"
 
 
@@ -161,10 +209,7 @@ def registry_upsert(store: TableStore, trace: DataFrame) -> DataFrame:
     once per folded name, spelled as first observed in binary order; existing entries stay.
     Returns the registry with ``added`` marking the entries this run added."""
     reg = store.read(REGISTRY_TABLE)
-    known = reg.select(fold("database_name").alias("__k")).distinct()
-    seen = trace.select("database_name").filter(F.col("database_name").isNotNull()).distinct()
-    missing = seen.join(known, fold(seen["database_name"]) == known["__k"], "left_anti")
-    new = missing.groupBy(fold("database_name").alias("__k")).agg(F.min("database_name").alias("database_name")).select("database_name")
+    new = missing_databases(trace, reg)
     store.replace(REGISTRY_TABLE, reg.select("database_name").unionByName(new))
     before = reg.select("database_name", F.lit(True).alias("known")).distinct()
     return store.read(REGISTRY_TABLE).join(before, "database_name", "left").select("database_name", F.col("known").isNull().alias("added"))

@@ -15,6 +15,7 @@ from fleetcare.functions.names import lower
 from fleetcare.functions.timeparts import month_start, ts
 from fleetcare.operators.binpack import pack_group
 from fleetcare.operators.dedup import files
+from fleetcare.operators.identity import assign_identity, high_waters
 from fleetcare.plans.access import kind_counters, normalised_accesses
 from fleetcare.session import ensure_importable, run_dir
 from fleetcare.sources.store import TableStore
@@ -44,19 +45,12 @@ def reserved_bytes(size: Column) -> Column:
 
 def keep_history(df: DataFrame, location: str, date: str = "record_date") -> DataFrame:
     """Add report rows to the history at ``location`` and return those of the dates reported. Rows
-    that the history held for these dates, from an earlier run, are replaced."""
+    that the history held for these dates, from an earlier run, are replaced; the files of other
+    dates are neither read nor written."""
     store = TableStore(df.sparkSession, location)
-    df = df.persist()
-    try:
-        dates = df.select(date).distinct()
-        rows = df
-        if store.exists("history"):
-            rows = store.read("history").join(dates, date, "left_anti").select(*df.columns).unionByName(df)
-        store.replace("history", rows)
-        reported = [r[0] for r in dates.collect()]  # the days of one report
-    finally:
-        df.unpersist()
-    return store.read("history").filter(F.col(date).isin(reported))
+    before = set(store.state("history").batches) if store.exists("history") else set()
+    after = store.replace_days("history", df, date)
+    return store.read_batches("history", after.schema, [b for b in after.batches if b not in before])
 
 
 # ---------------------------------------------------------------- space
@@ -118,6 +112,36 @@ def database_space_report(spark: SparkSession, tables_dir: str, history: str | N
     return keep_history(report, history or run_dir(spark, "database_space"))
 
 
+DATABASE_HISTORY, TABLE_HISTORY = "database_space_history", "table_space_history"
+
+
+def capture_space(store: TableStore, inventory: DataFrame, as_of: str = SPACE_AS_OF) -> DataFrame:
+    """Add the space measured at ``as_of`` to the lasting histories of databases and tables, in place
+    of what an earlier run of the same date stored. Returns the table history.
+
+    New ids follow the largest id that a history ever held, in order of the names. A table's row
+    carries the new id of its database's row. Both histories are written first and published in one
+    step, so a stop never leaves a table's row without its parent."""
+    databases, tables = store.read(DATABASE_HISTORY), store.read(TABLE_HISTORY)
+    given = {r["table_name"]: int(r["high_water"]) for r in high_waters(store.spark, [(DATABASE_HISTORY, "space_id", databases), (TABLE_HISTORY, "table_space_id", tables)]).collect()}
+    start = {name: max(high, int(store.properties(name).get("next_id", 1)) - 1) for name, high in given.items()}
+
+    space = database_space_from(inventory, as_of).select("database_name", *[F.col(c).cast("double") for c in ("reserved", "data_size", "unused")], "recorded_at")
+    parents = assign_identity(space, "space_id", ["database_name"], start[DATABASE_HISTORY]).persist()
+    measured = table_space_from(inventory, as_of).select(*TABLE_KEYS, F.col("row_count").cast("long"), *[F.col(c).cast("double") for c in ("reserved", "used", "unused")], "recorded_at")
+    children = assign_identity(measured, "table_space_id", TABLE_KEYS, start[TABLE_HISTORY]).persist()
+    try:
+        linked = children.join(parents.select("database_name", F.col("space_id").alias("database_space_id")), "database_name")
+        store.publish_together({
+            DATABASE_HISTORY: store.prepare_days(DATABASE_HISTORY, parents, "recorded_at", {"next_id": start[DATABASE_HISTORY] + parents.count() + 1}),
+            TABLE_HISTORY: store.prepare_days(TABLE_HISTORY, linked, "recorded_at", {"next_id": start[TABLE_HISTORY] + children.count() + 1}),
+        })
+    finally:
+        parents.unpersist()
+        children.unpersist()
+    return store.read(TABLE_HISTORY)
+
+
 def database_assessment_from(inventory_db: DataFrame, inventory_files: DataFrame) -> DataFrame:
     """Size, status, version and compatibility of every database a server lists."""
     f = files(inventory_files, ["database_name", "size_bytes"])

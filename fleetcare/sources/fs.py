@@ -54,8 +54,8 @@ def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(m[1]) for m in found if m)
 
 
-def publish(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make ``text`` the newest version of ``name`` in ``folder``.
+def publish(spark: SparkSession, folder: str, name: str, text: str, after: int = 0) -> None:
+    """Make ``text`` the newest version of ``name`` in ``folder``, with a number above ``after``.
 
     Each version is a file of its own that appears under its number only when it is complete;
     earlier ones stay. A job stopped at any point so leaves the last version readable."""
@@ -67,13 +67,18 @@ def publish(spark: SparkSession, folder: str, name: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    rename(spark, side, f"{folder}/{name}.{max(_versions(spark, folder, name), default=0) + 1:08d}.json")
+    rename(spark, side, f"{folder}/{name}.{max([after, *_versions(spark, folder, name)]) + 1:08d}.json")
+
+
+def newest_version(spark: SparkSession, folder: str, name: str) -> int:
+    """The number of the newest version of ``name`` in ``folder``, 0 if there is none."""
+    return max(_versions(spark, folder, name), default=0)
 
 
 def newest(spark: SparkSession, folder: str, name: str) -> str | None:
     """The newest version of ``name`` in ``folder``, or None."""
-    versions = _versions(spark, folder, name)
-    return read_text(spark, f"{folder}/{name}.{versions[-1]:08d}.json") if versions else None
+    version = newest_version(spark, folder, name)
+    return read_text(spark, f"{folder}/{name}.{version:08d}.json") if version else None
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

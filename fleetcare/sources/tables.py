@@ -56,6 +56,18 @@ RETENTION_RULES = _schema(
 )
 PURGE_LIST = _schema(("schema_name", S), ("table_name", S))
 MASK_RULES = _schema(("table_name", S), ("column_name", S), ("mask_kind", S))
+LOGGED_EXECUTIONS = _schema(
+    ("log_id", L), ("trace_id", L), ("database_name", S), ("object_name", S), ("start_time", TS),
+    ("cpu_ms", L), ("reads", L), ("writes", L), ("inserted_at", TS),
+)
+DATABASE_SPACE_HISTORY = _schema(
+    ("space_id", L), ("database_name", S), ("reserved", T.DoubleType()), ("data_size", T.DoubleType()),
+    ("unused", T.DoubleType()), ("recorded_at", TS),
+)
+TABLE_SPACE_HISTORY = _schema(
+    ("table_space_id", L), ("database_space_id", L), ("database_name", S), ("schema_name", S), ("table_name", S),
+    ("row_count", L), ("reserved", T.DoubleType()), ("used", T.DoubleType()), ("unused", T.DoubleType()), ("recorded_at", TS),
+)
 CUSTOMER = _schema(
     ("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", T.DoubleType()),
     ("c_mktsegment", S),
@@ -73,6 +85,9 @@ DECLARED: dict[str, T.StructType] = {
     "retention_rules": RETENTION_RULES,
     "purge_list": PURGE_LIST,
     "mask_rules": MASK_RULES,
+    "logged_executions": LOGGED_EXECUTIONS,
+    "database_space_history": DATABASE_SPACE_HISTORY,
+    "table_space_history": TABLE_SPACE_HISTORY,
     "customer": CUSTOMER,
 }
 

@@ -76,7 +76,7 @@ def test_archive_stopped_before_its_commit_holds_each_row_once(spark, scratch, m
             retention_archive(store, rules, f"{scratch}/archive", "db")
     done = retention_archive(store, rules, f"{scratch}/archive", "db").collect()[0]
     assert (done["rows_kept"], done["rows_archived"]) == (2, 4)
-    assert ids(spark.read.parquet(f"{scratch}/archive/log")) == [0, 1, 2, 3]
+    assert ids(TableStore(spark, f"{scratch}/archive").read("log")) == [0, 1, 2, 3]
 
 
 def trace_rows(spark, *rows):
