@@ -4,7 +4,8 @@ A page is read into blocks: runs of text between block-level tags. The first pas
 clear blocks: those in menus, notices, adverts and the like, those made of links, and long ones
 with few links or rich in stop words. The second pass gives each undecided block the label of its
 nearest decided neighbours. Where a page marks its article (``article``, ``main``), only blocks
-inside count, and there all but those made of links are text.
+inside count. There a block that is no text, such as a link or a line for sharing, says nothing about
+the blocks around it; headings are text even if they are links, and so are lists of links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,14 @@ AROUND_NAMES = frozenset(
     " popup promo promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe"
     " toolbar widget widgets".split()
 )
+#: A class name that starts with one of these tells what a page is about or how it looks.
+TOPIC_NAMES = frozenset("category cat tag tagged topic post type format status has no with without".split())
+#: Short lines that pages put between the parts of an article.
+ASIDES = re.compile(
+    r"(share|tweet|print|save|e?mail)( (this|on|via|by)\b.{0,30})?|share|advertisement|continue reading|read more|back to top|skip to content"
+    r"|(reading time|read)?:? ?(about )?\d+[ -]min(ute)?s?( read)?",
+    re.IGNORECASE,
+)
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 CONTENT = frozenset(["article", "main"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
@@ -71,17 +80,18 @@ def surrounds(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
             return True
         if key == "style" and re.search(r"display\s*:\s*none", value or "", re.I):
             return True
-        if key in ("class", "id"):
+        if key in ("class", "id") and tag not in CONTENT:  # an article's names tell its topics
             for name in (value or "").lower().split():
                 words = NAME.findall(name)
-                if words and words[0] not in ("has", "no", "with") and not AROUND_NAMES.isdisjoint(words):
+                if words and not (len(words) > 1 and words[0] in TOPIC_NAMES) and not AROUND_NAMES.isdisjoint(words):
                     return True
     return False
 
 
 class Blocks(HTMLParser):
-    """Reads a page into ``found``: blocks as [text, share of link characters, place], where the
-    place is 0 outside any marked article and else the number of that article."""
+    """Reads a page into ``found``: blocks as [text, share of link characters, place, kind], where the
+    place is 0 outside any marked article and else the number of that article, and the kind is
+    ``heading``, ``item`` (of a list) or empty."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -95,7 +105,9 @@ class Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.found.append([text, min(1.0, self.linked / len(text)), self.open[-1][2] if self.open else 0])
+                tags = [entry[0] for entry in self.open[-6:]]
+                kind = "heading" if not HEADINGS.isdisjoint(tags) else "item" if "li" in tags or "dd" in tags else ""
+                self.found.append([text, min(1.0, self.linked / len(text)), self.open[-1][2] if self.open else 0, kind])
             self.parts, self.linked = [], 0
 
     def close_until(self, tags: frozenset[str], stops: frozenset[str]) -> None:
@@ -150,7 +162,7 @@ class Blocks(HTMLParser):
 def decide(text: str, links: float) -> bool | None:
     """Whether a block is article text, as far as the block alone shows it. Long blocks with few
     links are, in whatever language; stop words only speak for those with more."""
-    if links > MOSTLY_LINKS:
+    if links > MOSTLY_LINKS or len(text) < LONG and ASIDES.fullmatch(text):
         return False
     if len(text) >= LONG:
         if links <= FEW_LINKS:
@@ -181,15 +193,15 @@ def main_text(html: str) -> str:
     page.close()
     page.end_block()
     by_place: dict[int, list[int]] = {}
-    for i, (_, _, place) in enumerate(page.found):
+    for i, (_, _, place, _) in enumerate(page.found):
         by_place.setdefault(place, []).append(i)
     if len(by_place) > 1:
         by_place.pop(0, None)
     kept: list[int] = []
     for place, blocks in by_place.items():
         labels = [decide(*page.found[i][:2]) for i in blocks]
-        # In a marked article, a block made of links says nothing about its neighbours.
-        labels = [label is not False for label in labels] if place else settle(labels)
+        # In a marked article, a block that is no text says nothing about its neighbours.
+        labels = [label is not False or page.found[i][1] > MOSTLY_LINKS and page.found[i][3] != "" for i, label in zip(blocks, labels)] if place else settle(labels)
         kept += [i for i, good in zip(blocks, labels) if good]
     return "\n".join(page.found[i][0] for i in sorted(kept))
 

@@ -1,16 +1,21 @@
 """Drop long lines that many documents share.
 
-A line's key is hashed and the hashes are range-partitioned with a secondary sort by document and
-position, so that equal lines lie next to each other and a line that a third of all documents hold
-still spreads over many tasks. Each task streams through its sorted lines, and only counts leave it.
-The result says which lines of a document stay as a compressed bitmap; no text is moved for it.
+A line's key is hashed once, and the hashes are stored range-partitioned with a secondary sort by
+document and position. Equal lines so lie next to each other, and a line that a third of all documents
+hold still spreads over many partitions. Each partition counts the documents of its lines, and only
+these counts are added up across partitions. The result says which lines of a document stay as a
+compressed bitmap; no text is moved for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetcare.llm.expressions import let
+from fleetcare.operators.partitions import partitions_for
+from fleetcare.session import run_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = 64  # lines per word of a bitmap
 
@@ -22,7 +27,7 @@ def lines_of(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """A line without white space at its ends, A-Z in lower case."""
-    return F.translate(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), UPPER, LOWER)
+    return F.translate(F.btrim(line, F.lit(" \t\n\v\f\r")), UPPER, LOWER)
 
 
 def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -33,18 +38,20 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     places. The bitmap is a map from the number of a 64-line word to the bits of its dropped lines;
     words that keep every line are left out. Documents are told apart by id and text hash, so
     repeated rows share one bitmap; a null id counts as one document, smaller than any other."""
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "line_dedup")
     lines = (
         docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.transform(lines_of(F.col(text_col)), line_key)).alias("pos", "key"))
         .filter(F.length("key") >= min_chars)
         .select("doc", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
-    ordered = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "pos")
-    first_in_doc = ordered.dropDuplicates(["h1", "h2", "doc"])
-    common = (
-        first_in_doc.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("keeper"))
-        .filter(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper")
-    )
-    dropped = lines.join(common, ["h1", "h2"]).filter(~F.col("doc").eqNullSafe(F.col("keeper")))
+    order = ["h1", "h2", "doc"]
+    lines.repartitionByRange(partitions_for(docs), *order).sortWithinPartitions(*order, "pos").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    lines = spark.read.parquet(path)
+    # A document's copies of a line never lie in two partitions, so the partitions' counts add up.
+    counts = lines.groupBy("part", "h1", "h2").agg(F.count_distinct(F.struct("doc")).alias("n"), F.max("doc").alias("last"))
+    line = Window.partitionBy("h1", "h2")
+    common = counts.select("part", "h1", "h2", F.sum("n").over(line).alias("n_docs"), F.max("last").over(line).alias("keeper")).filter(F.col("n_docs") >= min_docs)
+    dropped = lines.join(common.drop("n_docs"), ["part", "h1", "h2"]).filter(~F.col("doc").eqNullSafe(F.col("keeper")))
     bit = F.expr(f"shiftleft(1L, cast(pos % {WORD} as int))")
     words = dropped.groupBy("doc", "text_hash", F.floor(F.col("pos") / WORD).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
     return words.groupBy("doc", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
@@ -56,11 +63,12 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     rows = docs.select(F.struct("*").alias("row"))
     id_, text = F.col("row")[id_col].cast("long"), F.col("row")[text_col]
     joined = rows.join(bitmaps, id_.eqNullSafe(F.col("doc")) & (F.xxhash64(text) == F.col("text_hash")), "left")
-    stays = lambda _, i: F.coalesce(F.getbit(F.col("bitmap")[F.floor(i / WORD).cast("int")], i % WORD), F.lit(0)) == 0
     lines = lines_of(text)
+    words = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / WORD).cast("int")), lambda w: F.coalesce(F.col("bitmap")[w], F.lit(0).cast("long")))
+    stay = let(words, lambda bits: F.filter(lines, lambda _, i: F.getbit(bits[F.floor(i / WORD).cast("int")], i % WORD) == 0))
     dropped = F.aggregate(F.map_values("bitmap"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     return joined.select(
-        "row", F.when(F.col("bitmap").isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n")).alias("kept"),
+        "row", F.when(F.col("bitmap").isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(stay, "\n")).alias("kept"),
         F.size(lines).cast("long").alias("n_lines"), F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
     )
 

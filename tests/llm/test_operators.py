@@ -228,6 +228,15 @@ def test_lines_match_brute_force(spark, docs, odd_texts):
     assert line_dedup.drop_common_lines(docs).columns == docs.columns
 
 
+def test_line_keys_lose_only_the_listed_white_space(spark):
+    """Each of three line ends that other rules strip makes a key of its own, in three documents."""
+    line = "a line that is long enough to count as one that repeats"
+    texts = [line + end for end in ("", "\x85", "\u2028", "\u2029") for _ in range(3)] + [f"{line[:20]}{' ' * 300_000}{line[20:]}\nend"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_dropped"] for r in line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)).select("row.doc_id", "n_dropped").collect()}
+    assert found == {i: int(12 <= i < 16) for i in range(17)}
+
+
 def test_main_text_rules():
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body class="has-sidebar"><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice"><p>We use cookies and it is for you that we ask you to accept all of them now.</p></div>
@@ -239,6 +248,16 @@ def test_main_text_rules():
     assert html_text.settle([None, True, None, None, False, None]) == [True, True, True, False, False, False]
 
 
+def test_main_text_of_articles_as_blogs_mark_them():
+    long = "It was late in the year when the boats came back to the harbour, and the people stood waiting on the stones."
+    page = f"""<div class="category-social post-widget"><article class="post category-social tag-comments"><h2><a href=x>A linked title</a></h2>
+    <p>Share this</p><p>Read 3 min</p><p>{long}</p><div class="comment-list"><p>First!</p></div>
+    <ol><li><a href=y>A cited source</a></li></ol><p><a href=z>Next</a></p></article></div>"""
+    assert html_text.main_text(page) == f"A linked title\n{long}\nA cited source"
+    assert html_text.main_text(f'<article hidden>{long}</article><main id="sidebar">{long}</main>') == long
+    assert html_text.main_text(f"<div><p>Share this</p><p>{long}</p></div>") == long
+
+
 def test_main_text_in_any_language_beside_links():
     polish = "Rzeka płynie powoli przez dolinę, a nad brzegiem stoją stare domy, których okna świecą wieczorem."
     chinese = "清晨的河水慢慢流过山谷。"
