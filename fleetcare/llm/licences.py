@@ -34,6 +34,9 @@ FAMILIES = {
     "cc0": ("cc0", 1.0), "unlicense": ("unlicense", 1.0), "cc-by-nc": ("cc-by", 0.25), "cc-by": ("cc-by", 0.75),
     "mpl": ("mpl", 0.5), "lgpl": ("lgpl", 0.5), "gpl": ("gpl", 0.25), "agpl": ("agpl", 0.25),
 }
+#: Other identifiers of a single word. After an operator, any word without a digit or hyphen that is
+#: neither here nor in a family is prose, as in "MIT and all rights reserved".
+SINGLE_WORDS = frozenset("beerware curl fair ftl icu ijg intel json libpng naumen ncsa openssl php postgresql python ruby vim wtfpl x11 zlib".split())
 UNKNOWN = 0.1
 SOFTENED = 0.5
 
@@ -43,7 +46,8 @@ WORD_BYTES = bytes(
     for b in range(256)
 )
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
+TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9][a-z0-9.+-]*)")
+BEFORE = re.compile(r"[ \t*/#>-]*")  # may stand between a tag and its expression
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 FINDING = "kind string, labels array<string>, expression string, word bigint, freedom double"
@@ -58,8 +62,14 @@ def licence(identifier: str) -> tuple[frozenset[str], float]:
     return frozenset([identifier]), UNKNOWN
 
 
-def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
-    """The licences that an expression names and its freedom; None if it is malformed."""
+def named(token: str, after: str) -> bool:
+    """Whether a word can name a licence; ``after`` is the character that follows it."""
+    return after != ":" and (token in SINGLE_WORDS or token.startswith(tuple(FAMILIES)) or re.search(r"[0-9-]", token) is not None)
+
+
+def parse(text: str, at: int = 0) -> tuple[frozenset[str], float, int] | None:
+    """The licences that the expression at a place of a lower-case text names, its freedom and its
+    end; None if there is none. It ends before the first word or sign that cannot belong to it."""
     values: list[tuple[frozenset[str], float]] = []
     waiting: list[str] = []
 
@@ -70,37 +80,43 @@ def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
         else:
             values.append((left[0] | right[0], (max if operator == "or" else min)(left[1], right[1])))
 
-    operand_next = True
-    for token in TOKEN.findall(expression.lower()):
-        if token == "(":
-            if not operand_next:
-                return None
-            waiting.append(token)
-        elif token == ")":
-            if operand_next:
-                return None
-            while waiting and waiting[-1] != "(":
-                apply(waiting.pop())
-            if not waiting:
-                return None
-            waiting.pop()
+    operand_next, operator, depth, end = True, "", 0, at
+    while part := TOKEN.match(text, at):
+        token, at = part[1], part.end()
+        if operand_next:
+            if token == ")" or token in PRECEDENCE or operator and token != "(" and not named(token, text[at : at + 1]):
+                break
+            if operator:
+                while waiting and waiting[-1] != "(" and PRECEDENCE[waiting[-1]] >= PRECEDENCE[operator]:
+                    apply(waiting.pop())
+                waiting.append(operator)
+                operator = ""
+            if token == "(":
+                waiting.append(token)
+                depth += 1
+            else:
+                values.append(licence(token))
+                operand_next, end = False, at
         elif token in PRECEDENCE:
-            if operand_next:
-                return None
-            while waiting and waiting[-1] != "(" and PRECEDENCE[waiting[-1]] >= PRECEDENCE[token]:
+            operand_next, operator = True, token
+        elif token == ")" and depth:
+            while waiting[-1] != "(":
                 apply(waiting.pop())
-            waiting.append(token)
-            operand_next = True
+            waiting.pop()
+            depth, end = depth - 1, at
         else:
-            if not operand_next:
-                break  # prose after the expression
-            values.append(licence(token))
-            operand_next = False
-    if operand_next or "(" in waiting:
+            break
+    if not values or depth:
         return None
     while waiting:
         apply(waiting.pop())
-    return values[0]
+    return *values[0], end
+
+
+def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
+    """The licences that an expression names and its freedom; None if it is malformed."""
+    found = parse(expression.lower())
+    return found and found[:2]
 
 
 @functools.cache
@@ -132,10 +148,10 @@ def scan(text: bytes) -> tuple[int, list[dict]]:
         start = end - len(tag) + 1
         seen += len(text[at:start].translate(WORD_BYTES).split())
         at = start
-        stop = raw.find("\n", end)
-        expression = raw[end + 1 : stop if stop >= 0 else len(raw)].strip(" \t\r*/#->")
-        if value := evaluate(expression):
-            found.append({"kind": "tag", "labels": sorted(value[0]), "expression": expression.encode("latin-1").decode("utf-8"), "word": seen, "freedom": value[1]})
+        begin = BEFORE.match(raw, end + 1).end()
+        if value := parse(raw, begin):
+            labels, freedom, stop = value
+            found.append({"kind": "tag", "labels": sorted(labels), "expression": raw[begin:stop], "word": seen, "freedom": freedom})
     return len(words), found
 
 

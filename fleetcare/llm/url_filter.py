@@ -46,7 +46,7 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def windows_of(address: Column) -> Column:
     """For every character of an address and its end: the character after its longest context."""
     padded = F.concat(F.lit(START), address, F.lit("\x03"))
-    return let(padded, lambda text: F.transform(F.sequence(F.lit(1), F.length(text) - ORDER + 1), lambda i: F.substring(text, i, F.lit(ORDER))))
+    return let(F.split(padded, ""), lambda signs: F.transform(F.sequence(F.lit(1), F.size(signs) - ORDER + 1), lambda i: F.array_join(F.slice(signs, i, ORDER), "")))
 
 
 def gram_ratios(windows: DataFrame, training: DataFrame) -> DataFrame:

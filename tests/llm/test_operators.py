@@ -47,7 +47,24 @@ def test_licence_places_and_expressions(spark):
     assert found[4]["findings"] == []
     assert licences.evaluate("gpl-2.0 with classpath-exception-2.0")[1] > licences.evaluate("gpl-2.0")[1]
     assert licences.evaluate("(mit or gpl") is None
-    assert licences.scan("SPDX-License-Identifier: MIT für É".encode())[1][0]["expression"] == "mit für É"
+    assert licences.scan("SPDX-License-Identifier: MIT für É".encode())[1][0]["expression"] == "mit"
+
+
+def test_licence_expressions_end_where_prose_begins():
+    labels = lambda text: [f["labels"] for f in licences.scan(text.encode())[1] if f["kind"] == "tag"]
+    tag = "SPDX-License-Identifier:"
+    assert labels(f"{tag} MIT (see LICENSE)") == labels(f"({tag} MIT)") == labels(f"# {tag} MIT and all rights reserved") == [["mit"]]
+    assert labels(f"{tag} (MIT OR Zlib) and more") == [["mit", "zlib"]]
+    assert labels(f"{tag} (MIT OR") == labels(f"{tag}\nMIT") == labels(f"{tag} )") == []
+    many = licences.scan(f"{tag} MIT OR GPL-2.0 ".encode() * 30_000)[1]
+    assert len(many) == 30_000 and {f["expression"] for f in many} == {"mit or gpl-2.0"}
+
+
+def test_windows_of_long_addresses(spark):
+    plain = lambda a: [t[i : i + url_filter.ORDER] for t in [f"{url_filter.START}{a}\x03"] for i in range(len(t) - url_filter.ORDER + 1)]
+    addresses = ["", "a", "http://é\U0001f600.org/?q=1", "http://a/" + "xyz" * 100_000]
+    df = spark.createDataFrame([(a,) for a in addresses], "a string")
+    assert [r[0] for r in df.select(url_filter.windows_of(F.col("a"))).collect()] == [plain(a) for a in addresses]
 
 
 def test_archive_round_trip(spark, tmp_path):
