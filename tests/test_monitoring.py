@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetcare.operators.constraints import value_problems
 from fleetcare.plans import monitoring
-from fleetcare.plans.catalog import object_dependency_edges_from, table_change_risk, table_change_risk_from
+from fleetcare.plans.catalog import SCHEMA_CLONE_SQL, object_dependency_edges_from, schema_clone, table_change_risk, table_change_risk_from
 from fleetcare.plans.lifecycle import retention_archive
 from fleetcare.plans.loads import LOGGED_TABLE, MEASURES, REPAIRS_TABLE, backfill_log
 from fleetcare.plans.storage import DATABASE_HISTORY, TABLE_HISTORY, capture_space, database_space_from, table_space_from
 from fleetcare.sources import fs
+from fleetcare.sources.live_catalog import create_tables
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TRACE_LOG, read_table
 
@@ -223,6 +224,25 @@ def test_a_load_with_bad_keys_leaves_the_old_table(spark, scratch):
     assert rows(monitoring.publish_checked(store, {"table_space_history": children()})) == [("table_space_history", 0, 0, 0, True, 0)]
 
 
+# ---------------------------------------------------------------- empty copies in the live catalog
+
+
+@pytest.fixture(scope="module")
+def fresh_prefix():
+    return f"copy_{dt.datetime.now():%H%M%S%f}_"
+
+
+def test_copied_tables_are_empty_and_described_by_the_live_catalog(spark, sf001, fresh_prefix):
+    clone = lambda: schema_clone(spark, sf001, prefix=fresh_prefix)
+    oracle.assert_same(clone(), oracle.duck(sf001), SCHEMA_CLONE_SQL)
+    tables = [t.name for t in spark.catalog.listTables(f"{fresh_prefix}crm_core")]
+    assert tables and all(spark.table(f"{fresh_prefix}crm_core.`{t}`").isEmpty() for t in tables)
+    assert rows(clone()) == rows(clone())
+    changed = read_table(spark, sf001, "catalog_columns").withColumn("data_type", F.lit("bit"))
+    with pytest.raises(ValueError, match="other columns"):
+        create_tables(spark, changed, "crm_core", fresh_prefix)
+
+
 # ---------------------------------------------------------------- change risk
 
 
