@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of
 template words are hashed and joined with those of the benchmark, and so are windows of the words as
-they stand, for copies in other letter case and items full of numbers or names. The values need not map one to
-one: equal numbers of a question often count different things, and a copy may change only one.
+they stand, for copies in other letter case and items full of numbers or names. Each match says how
+consistently the item's values map to those of the document. They need not map one to one: equal
+numbers of a question often count different things, and a copy may change only one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ LEAST_WORDS = 4  # words besides placeholders that a template window must hold
 ENOUGH_WORDS = 6  # equal words in one window that make a leak by themselves
 ENOUGH_WINDOWS = 4  # matched windows that make a leak whatever their values
 ENOUGH_SHARE = 0.5  # share of an item's windows that does so too, if it is two windows at least
+CONSISTENT = 0.5  # how consistently values must map if the match rests on placeholders
 SHORTEST = 3  # words of the shortest item whose verbatim copy is a leak
 FILTER_WORDS = 1 << 13  # 64-bit words of the filter on window hashes
 #: Units of measure that follow a number.
@@ -71,8 +73,10 @@ def window_filter(hashes: DataFrame) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item that it contains a part of: the document's id,
-    ``item_id``, ``n_windows`` matched, ``share`` of the item's windows, and ``exact``: whether all
-    slot values are those of the item.
+    ``item_id``, ``n_windows`` matched, ``share`` of the item's windows, ``exact``: whether all
+    slot values are those of the item, and ``consistent``: the distinct values on the side that has
+    fewer, over the distinct pairs of an item's and the document's value. It is 1 if values map one to
+    one, or if there are none, and falls as one value stands for several.
 
     Items of fewer than ``WINDOW`` words are one window. Texts and items that are null or have no word
     match nothing. Repeated rows and rows that share an id give one row. Windows of mostly placeholders
@@ -89,9 +93,9 @@ def match_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: st
     words_at = lambda text: F.slice(F.split(text, " "), F.col("w.pos") + 1, F.col("size"))
     entries = lambda kind, text: items.select("item_id", "marked", "size", F.explode(windows(text)).alias("w")).select(
         "item_id", F.col("w.pos").alias("item_pos"), F.col("w.hash").alias("hash"), words_at(literal(F.col("marked"))).alias("item_words"),
-        F.size(F.filter(words_at(F.col("marked")), lambda w: ~w.rlike(r"^[\x01-\x03]"))).alias("plain"),
-    ).filter(kind).drop("plain")
-    asked = entries(F.col("plain") >= LEAST_WORDS, template(F.col("marked"))).union(entries(F.lit(True), literal(F.col("marked")))).distinct()
+        F.transform(words_at(F.col("marked")), lambda w: w.rlike(r"^[\x01-\x03]")).alias("item_slots"),
+    ).filter(kind)
+    asked = entries(F.size(F.filter("item_slots", lambda slot: ~slot)) >= LEAST_WORDS, template(F.col("marked"))).union(entries(F.lit(True), literal(F.col("marked")))).distinct()
     bits = window_filter(asked.select("hash"))
     place = lambda h: F.pmod(h, F.lit(64 * FILTER_WORDS))
     maybe = lambda h: F.getbit(F.get(bits, F.shiftright(place(h), 6).cast("int")), place(h).bitwiseAND(F.lit(63)).cast("int")) == 1
@@ -110,15 +114,20 @@ def match_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: st
     )
     matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
     same = F.size(F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"] == p["doc_words"]))
+    aligned = F.filter(F.arrays_zip("item_words", "doc_words", "item_slots"), lambda p: p["item_slots"])
+    values = F.transform(aligned, lambda p: F.struct(p["item_words"].alias("item"), p["doc_words"].alias("doc")))
     # One copy of an item lies at one shift.
-    copies = matched.withColumn("same", same).groupBy("doc", "item_id", "shift").agg(
-        F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("same") == F.size("item_words")).alias("exact"), F.max("same").alias("n_same")
+    copies = matched.withColumn("same", same).withColumn("values", values).groupBy("doc", "item_id", "shift").agg(
+        F.countDistinct("item_pos").alias("n_windows"), F.bool_and(F.col("same") == F.size("item_words")).alias("exact"), F.max("same").alias("n_same"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
+    distinct = lambda side: F.size(F.array_distinct(F.col(f"values.{side}")))
+    copies = copies.withColumn("consistent", F.when(F.size("values") == 0, 1.0).otherwise(F.least(distinct("item"), distinct("doc")) / F.size("values")))
     totals = asked.groupBy("item_id").agg(F.countDistinct("item_pos").alias("of"))
     return (
-        copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"), F.max("n_same").alias("n_same"))
+        copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"), F.bool_or("exact").alias("exact"), F.max("n_same").alias("n_same"), F.max_by("consistent", F.struct("n_windows", "consistent")).alias("consistent"))
         .join(totals, "item_id")
-        .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact", "n_same")
+        .select(F.col("doc").alias(id_col), "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), "exact", "consistent", "n_same")
     )
 
 
@@ -127,9 +136,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     One window of common words around placeholders also stands in ordinary sentences. A document
     only goes if ``ENOUGH_WORDS`` words of a window are equal, if ``ENOUGH_WINDOWS`` windows or
-    ``ENOUGH_SHARE`` of the item match, or if it holds a short item of ``SHORTEST`` words or more verbatim."""
+    ``ENOUGH_SHARE`` of the item match and their values map consistently enough, or if it holds a short item of ``SHORTEST`` words or more verbatim."""
     several = (F.col("n_windows") >= ENOUGH_WINDOWS) | (F.col("n_windows") > 1) & (F.col("share") >= ENOUGH_SHARE)
-    sure = (F.col("n_same") >= ENOUGH_WORDS) | several | F.col("exact") & (F.col("n_same") >= SHORTEST)
+    sure = (F.col("n_same") >= ENOUGH_WORDS) | several & (F.col("consistent") >= CONSISTENT) | F.col("exact") & (F.col("n_same") >= SHORTEST)
     leaks = match_items(docs, benchmark, id_col, text_col).filter(sure).select(F.col(id_col).alias("_leak")).distinct()
     return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leak")), "left_anti")
 

@@ -1,17 +1,19 @@
 """Find groups of near-duplicate documents by MinHash bands and odd sketches.
 
 Documents with equal shingle sets count once. MinHash bands bring similar ones into common buckets.
-Each document also has an odd sketch: a bitmap in which every sampled hash flips one bit. The bits in
-which two sketches differ can't outnumber the shingles in which the sets differ, so with all of a
-set's hashes as the sample their population count bounds the similarity from above, closely for
-similar sets. Only pairs that the bound lets through are confirmed on full sets, and first only as
-many as it takes to span each group: the pairs inside a group need not be listed. What is then still
-apart is compared in full, so no link between buckets' members is lost.
+Each document also has an odd sketch: a bitmap in which each of its MinHash samples flips one bit.
+Two sketches differ in at most two bits for each sample in which the documents differ, so the
+population count of their XOR estimates the similarity, for texts of any length. A second bitmap
+folds the whole shingle set. It is no use for long texts, but for short ones it bounds the similarity
+from above, closer than samples can. Only pairs that both let through are confirmed on full sets, and
+first only as many as it takes to span each group: the pairs inside a group need not be listed. What
+is then still apart is compared in full, so no link between buckets' members is lost.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from fleetcare.session import run_dir, shared_dir
 
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-SKETCH_BITS = 2048
+SAMPLE_BITS, SET_BITS = 1024, 2048  # of the sketches of a document's samples and of its whole set
+MISSED = 1e-7  # probability that the samples hide a link
 BLOCK = 1024  # members of a bucket that are compared with each other in one go
 CACHED_WORDS = 500_000
 BANDS, ROWS = 32, 5
@@ -64,21 +67,44 @@ def permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1), rng.integers(0, 2**63, count, np.uint64)
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One bucket key per band, from the smallest values of ``bands * rows`` hash functions."""
-    a, b = permutations(bands * rows)
-    least = np.full(bands * rows, np.iinfo(np.uint64).max, np.uint64)
+def min_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest values that ``count`` hash functions give a set."""
+    a, b = permutations(count)
+    least = np.full(count, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 512):
         np.minimum(least, (shingles[at : at + 512, None] * a + b).min(axis=0), out=least)
+    return least
+
+
+def band_keys(samples: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One bucket key per band of ``rows`` samples."""
     keys = np.arange(bands, dtype=np.uint64)
-    for column in (least >> np.uint64(16)).reshape(bands, rows).T:
+    for column in (samples >> np.uint64(16)).reshape(bands, rows).T:
         keys = mixed(keys * MIX[0] + column)
     return keys.view(np.int64)
 
 
-def odd_sketch(shingles: np.ndarray) -> bytes:
-    places = (shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+def parity(hashes: np.ndarray, bits: int) -> bytes:
+    """A bitmap in which every hash flips one bit."""
+    places = (hashes >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def odd_sketch(shingles: np.ndarray, samples: np.ndarray) -> bytes:
+    """The odd sketch of a document's samples, then that of its whole set."""
+    numbered = mixed(samples * MIX[0] + np.arange(len(samples), dtype=np.uint64))
+    return parity(numbered, SAMPLE_BITS) + parity(shingles, SET_BITS)
+
+
+@functools.cache
+def differing_samples(samples: int, percent: int) -> int:
+    """How many of the samples may differ before a similarity of ``percent`` is ruled out."""
+    p, beyond = 1 - percent / 100, 0.0
+    for n in range(samples, 0, -1):
+        beyond += math.comb(samples, n) * p**n * (1 - p) ** (samples - n)
+        if beyond > MISSED:
+            return n
+    return 0
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, size: int, bands: int, rows: int) -> DataFrame:
@@ -91,7 +117,8 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int, bands: in
             found: list[tuple] = []
             for text in batch.column(1):
                 s = shingle_set(text.as_py(), size, hashes)
-                found.append((len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mixed(s), initial=np.uint64(0)).view(np.int64)), band_keys(s, bands, rows) if len(s) else [], odd_sketch(s)))
+                samples = min_hashes(s, bands * rows)
+                found.append((len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mixed(s), initial=np.uint64(0)).view(np.int64)), band_keys(samples, bands, rows) if len(s) else [], odd_sketch(s, samples)))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             columns = [pa.array(list(values), kind) for values, kind in zip(zip(*found), types)] if found else [pa.array([], kind) for kind in types]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n", "sum", "xor", "keys", "sketch"])
@@ -105,20 +132,23 @@ def similar_enough(common: np.ndarray | int, total: np.ndarray | int, percent: i
     return 100 * common >= percent * (total - common)
 
 
-def likely_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int, span: bool) -> list[tuple[int, int]]:
+def likely_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, samples: int, percent: int, span: bool) -> list[tuple[int, int]]:
     """Pairs of a bucket's members, of different groups, that their sketches let through: all of
     them, or with ``span`` just enough to connect what they connect."""
     pairs: list[tuple[int, int]] = []
     left = np.arange(len(ids))
+    sampled, whole = np.split(sketches, [SAMPLE_BITS // 64], axis=1)
+    most = 2 * differing_samples(samples, percent)
     waiting: list[int] = []
     while len(left):
         if waiting:
             i = waiting.pop()
         else:
             i, left = int(left[0]), left[1:]
-        differing = np.bitwise_count(sketches[left] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        differing = np.bitwise_count(whole[left] ^ whole[i]).sum(axis=1, dtype=np.int64)
         total = sizes[left] + sizes[i]
         links = similar_enough((total - differing) // 2, total, percent) & ((groups[left] != groups[i]) | span)
+        links &= np.bitwise_count(sampled[left] ^ sampled[i]).sum(axis=1, dtype=np.int64) <= most
         pairs += [(int(ids[i]), int(ids[j])) for j in left[links]]
         if span:
             waiting += left[links].tolist()
@@ -126,7 +156,7 @@ def likely_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sketche
     return pairs
 
 
-def candidates(members: DataFrame, percent: int, span: bool) -> DataFrame:
+def candidates(members: DataFrame, samples: int, percent: int, span: bool) -> DataFrame:
     """Distinct likely links ``a`` < ``b`` inside the buckets of ``members`` (``key``, ``n_members``,
     ``id``, ``group``, ``n``, ``sketch``). Large buckets are compared in pairs of blocks."""
     blocks = F.ceil(F.col("n_members") / BLOCK).cast("int")
@@ -140,7 +170,7 @@ def candidates(members: DataFrame, percent: int, span: bool) -> DataFrame:
     def pairs_of(rows: list[pa.RecordBatch]) -> list[tuple[int, int]]:
         table = pa.Table.from_batches(rows)
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
-        return likely_links(table["id"].to_numpy(), table["group"].to_numpy(), table["n"].to_numpy(), sketches, percent, span)
+        return likely_links(table["id"].to_numpy(), table["group"].to_numpy(), table["n"].to_numpy(), sketches, samples, percent, span)
 
     def run(batches):
         last, waiting = None, []
@@ -230,11 +260,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = placed.join(shared, "key").join(firsts.select("id", "n", "sketch"), "id").checkpoint()
 
     confirm = lambda pairs: confirmed(pairs.checkpoint(), docs, id_col, text_col, size, percent)
-    links = confirm(candidates(members.withColumn("group", F.col("id")), percent, span=True)).checkpoint()
+    links = confirm(candidates(members.withColumn("group", F.col("id")), bands * rows, percent, span=True)).checkpoint()
     groups = components(links)
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     apart = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most").select("key")
-    more = confirm(candidates(grouped.join(apart, "key", "left_semi"), percent, span=False)).checkpoint()
+    more = confirm(candidates(grouped.join(apart, "key", "left_semi"), bands * rows, percent, span=False)).checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))
 

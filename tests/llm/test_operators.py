@@ -179,7 +179,15 @@ def test_leaks_whose_equal_numbers_become_different_ones(spark):
     question = "how many fruits are in the bowl if we put 3 apples and 3 pears there"
     docs = spark.createDataFrame([(1, question.replace("3 apples", "5 apples").replace("3 pears", "7 pears"))], "doc_id long, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
-    assert [(r["share"], r["exact"]) for r in found] == [(1.0, False)]
+    assert [(r["share"], r["exact"], r["consistent"]) for r in found] == [(1.0, False, 0.5)]
+
+
+def test_leaks_tell_how_consistently_values_map(spark):
+    question = "how many fruits are in the bowl if we put 3 apples and 4 pears there for young Anna"
+    texts = {1: question, 2: question.replace("3", "8").replace("4", "9").replace("Anna", "Maria"), 3: question.replace("3", "5").replace("4", "5")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["consistent"] for r in found} == {1: 1.0, 2: 1.0, 3: pytest.approx(2 / 3)}
 
 
 def test_verbatim_leaks_of_short_slot_heavy_and_name_bearing_items(spark):
@@ -229,6 +237,15 @@ def test_near_duplicates_match_brute_force(spark, docs, odd_texts, sf001):
     assert near_duplicates.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_samples_rule_out_long_texts_that_share_a_third():
+    rng = np.random.default_rng(5)
+    common, *rest = (np.sort(rng.integers(0, 2**63, 20_000, np.uint64) * np.uint64(2)) for _ in range(3))
+    sets = [np.union1d(common, rest[0]), np.union1d(common, rest[1]), np.union1d(common, rest[0][:18_000])]
+    sketches = np.stack([np.frombuffer(near_duplicates.odd_sketch(s, near_duplicates.min_hashes(s, 160)), np.uint64) for s in sets])
+    ids, sizes = np.arange(3), np.array([len(s) for s in sets])
+    assert near_duplicates.likely_links(ids, ids, sizes, sketches, 160, 85, span=False) == [(0, 2)]
+
+
 def test_lines_match_brute_force(spark, docs, odd_texts):
     lines = [(t or "").split("\n") for t in odd_texts]
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c"))
