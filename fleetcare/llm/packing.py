@@ -4,8 +4,9 @@ Only the histogram of piece lengths reaches the driver; its size is bounded by t
 Over it stands the configuration linear program: a configuration is a set of lengths that share a
 sequence, and every piece must be covered. Multiplicative weights solve it: lengths that are covered
 less than others weigh more, and a knapsack dynamic program finds the heaviest configuration that
-fits. Each is rounded to whole sequences as it is found, and the few pieces left are placed by best
-fit. The resulting plan says where the n-th piece of each length goes; Spark numbers the pieces.
+fits. The solution uses configurations a fractional number of times. It is rounded to whole
+sequences, and the few pieces left are placed by best fit. The resulting plan says where the n-th
+piece of each length goes; Spark numbers the pieces.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from fleetcare.session import run_dir
 PRICED_AT_ONCE = 96  # lengths that one knapsack chooses from
 PLACED_BY_BEST_FIT = 2000  # pieces left for best fit
 SHARPNESS = 4.0  # how fast the weight of a length falls as it is covered
+WEIGHED = 0.01  # how far weights move the price of a length from its number of tokens
+NOTHING = 1e-6  # pieces that count as none in fractional solutions
 
 END = 1  # the token id that ends a document
 CACHED = 500_000  # words, and parts, that a worker remembers
@@ -62,10 +65,9 @@ def fill(lengths: np.ndarray, prices: np.ndarray, counts: np.ndarray, capacity:
     return chosen
 
 
-def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, dict[int, int]]]:
-    """Sequences for single pieces: largest first, each into the fullest sequence with room."""
-    rooms: list[tuple[int, int]] = []
-    plan: list[tuple[int, dict[int, int]]] = []
+def best_fit(lengths: list[int], capacity: int, plan: list[tuple[int, dict[int, int]]]) -> None:
+    """Add pieces to a plan: largest first, each into the fullest single sequence with room, or a new one."""
+    rooms = sorted((capacity - sum(length * n for length, n in choice.items()), at) for at, (times, choice) in enumerate(plan) if times == 1)
     for length in sorted(lengths, reverse=True):
         i = bisect_left(rooms, (length, -1))
         room, at = rooms.pop(i) if i < len(rooms) else (capacity, len(plan))
@@ -73,34 +75,57 @@ def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, dict[int, int
             plan.append((1, {}))
         plan[at][1][length] = plan[at][1].get(length, 0) + 1
         insort(rooms, (room - length, at))
-    return plan
 
 
-def configurations(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
-    """Sequences to build, as (how many, {length: pieces in each}); together they hold every piece."""
-    total = np.zeros(capacity + 1, np.int64)
-    for length, count in histogram.items():
-        total[length] = count
-    left, plan = total.copy(), []
+def fractional_solution(counts: np.ndarray, capacity: int) -> dict[tuple[tuple[int, int], ...], float]:
+    """How often to use each configuration, as pairs of length and pieces, to cover ``counts[length]``
+    pieces of every length exactly. Uses need not be whole."""
+    left, solution = counts.astype(float), {}
     while True:
         present = np.flatnonzero(left)
         if len(present) == 0:
-            return plan
-        if left.sum() <= PLACED_BY_BEST_FIT:
-            return plan + best_fit([int(x) for x in np.repeat(present, left[present])], capacity)
-        weights = np.exp(SHARPNESS * left[present] / total[present])
+            return solution
+        weights = np.exp(SHARPNESS * left[present] / counts[present])
         if len(present) > PRICED_AT_ONCE:
             heavy = np.argpartition(-weights * present, PRICED_AT_ONCE // 2)[: PRICED_AT_ONCE // 2]
             spread = np.linspace(0, len(present) - 1, PRICED_AT_ONCE // 2).astype(int)
             chosen = np.union1d(heavy, spread)
             present, weights = present[chosen], weights[chosen]
-        # A full sequence comes first; among full ones the weights decide, large pieces a little more.
-        prices = present * (1 + weights / weights.max() * (1 + present / capacity) / (2 * capacity))
-        choice = fill(present, prices, left[present], capacity)
-        times = min(int(left[length]) // count for length, count in choice.items())
+        # Large pieces weigh a little more, as small ones still fit in later.
+        prices = present * (1 + WEIGHED * weights / weights.max() * (1 + present / capacity))
+        choice = fill(present, prices, np.ceil(left[present] - NOTHING).astype(int), capacity)
+        times = min(left[length] / count for length, count in choice.items())
         for length, count in choice.items():
             left[length] -= times * count
-        plan.append((times, choice))
+            if left[length] < NOTHING:
+                left[length] = 0
+        configuration = tuple(sorted(choice.items()))
+        solution[configuration] = solution.get(configuration, 0) + times
+
+
+def configurations(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """Sequences to build, as (how many, {length: pieces in each}); together they hold every piece.
+
+    Uses of the fractional solution are rounded down, then up as long as there are pieces for it,
+    the largest fractions first. If many pieces are left, they are solved anew."""
+    left, plan = np.zeros(capacity + 1, np.int64), []
+    for length, count in histogram.items():
+        left[length] = count
+    while left.any():
+        solution = fractional_solution(left, capacity)
+        whole = {choice: int(times + NOTHING) for choice, times in solution.items()}
+        by_fraction = sorted((whole[choice] - times, choice) for choice, times in solution.items() if times - whole[choice] > NOTHING)
+        for choice, times in [*whole.items(), *((choice, 1) for _, choice in by_fraction)]:
+            times = min(times, *(int(left[length]) // count for length, count in choice))
+            if times:
+                plan.append((times, dict(choice)))
+                for length, count in choice:
+                    left[length] -= times * count
+        if left.sum() <= PLACED_BY_BEST_FIT:
+            rest = np.flatnonzero(left)
+            best_fit(np.repeat(rest, left[rest]).tolist(), capacity, plan)
+            break
+    return plan
 
 
 class Places:

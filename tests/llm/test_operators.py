@@ -123,6 +123,16 @@ def test_packing_is_close_to_the_lower_bound():
     assert sum(t for t, _ in plan) <= 1.005 * math.ceil(sum(k * n for k, n in lengths.items()) / 4096) + 1
 
 
+def test_packing_rounds_a_fractional_solution():
+    counts = np.zeros(11, int)
+    counts[[3, 4]] = 3, 2
+    solution = packing.fractional_solution(counts, 10)
+    assert solution == {((3, 2), (4, 1)): 1.5, ((4, 1),): 0.5}
+    assert sum(times for times, _ in packing.configurations({3: 3, 4: 2}, 10)) == 2
+    # Best fit alone, largest first, needs three sequences for these.
+    assert sum(times for times, _ in packing.configurations(dict.fromkeys(range(4, 10), 1), 20)) == 2
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("held_out", language.held_out())
     model = language.fit(docs.filter(~F.col("held_out")))
