@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from fleetcare.functions.names import fold, lower
 from fleetcare.functions.timeparts import day, month_start, ts
 from fleetcare.operators.dedup import accesses, executions
+from fleetcare.session import run_dir
+from fleetcare.sources.backups import back_up, backup_contents, restore, side_by_side
+from fleetcare.sources.snapshot import each_table
+from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import read_table
 
 AS_OF = "2026-07-01 00:00:00"
@@ -300,6 +304,7 @@ WHERE database_name IS NOT NULL
 
 GRANT = ["user_name", "database_name"]
 GRANT_VALUES = ["access_type", "valid_from", "valid_to"]
+BACKUPS = "grant_backups"
 
 
 def grant_changes_from(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -339,6 +344,48 @@ def grant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grant_history_from(read_table(spark, tables_dir, "grant_snapshots"))
 
 
+def back_up_grants(store: TableStore, states: dict[str, DataFrame]) -> DataFrame:
+    """Back up the states of the grants, by time and in that order, and prove that each can be restored.
+
+    One row per state: the kind of its backup, the rows that it added, changed and removed, and
+    whether the rows restored from the backups are exactly those of the state."""
+    for at, rows in states.items():
+        back_up(store, BACKUPS, at, rows.select(*GRANT, *GRANT_VALUES), GRANT)
+
+    def restored(at: str) -> tuple:
+        both = side_by_side(restore(store, BACKUPS, at), states[at].select(*GRANT, *GRANT_VALUES), GRANT)
+        return at, *both.agg(F.count("old"), F.coalesce(F.bool_and(F.col("old").eqNullSafe(F.col("new"))), F.lit(True))).first()
+
+    checks = [(number, *check) for number, check in enumerate(each_table(restored, list(states)))]
+    found = store.spark.createDataFrame(checks, "number int, state_at string, restored_rows long, matches boolean")
+    return found.join(backup_contents(store, BACKUPS), "number", "left").select(
+        F.col("state_at").cast("timestamp_ntz").alias("state_at"), F.when(F.col("number") == 0, "full").otherwise("difference").alias("backup_kind"),
+        *[F.coalesce(change, F.lit(0)).alias(change) for change in ("added", "changed", "removed")], "restored_rows", "matches",
+    )
+
+
+def incremental_backup(spark: SparkSession, tables_dir: str, now: str = "2026-07-01 00:00:00") -> DataFrame:
+    """All grant snapshots and the grants as they stand ``now``, backed up one after the other."""
+    snapshots = read_table(spark, tables_dir, "grant_snapshots")
+    times = [r[0] for r in snapshots.select(F.col("snapshot_at").cast("string")).distinct().orderBy("snapshot_at").collect()]
+    states = {at: snapshots.filter(F.col("snapshot_at") == F.lit(at).cast("timestamp_ntz")) for at in times}
+    states[now] = read_table(spark, tables_dir, "access_grants")
+    return back_up_grants(TableStore(spark, run_dir(spark, "incremental_backup")), states)
+
+
+INCREMENTAL_BACKUP_SQL = """
+WITH s AS (SELECT * FROM grant_snapshots UNION ALL BY NAME SELECT TIMESTAMP '2026-07-01' AS snapshot_at, * FROM access_grants),
+t AS (SELECT snapshot_at, lag(snapshot_at) OVER (ORDER BY snapshot_at) AS before FROM (SELECT DISTINCT snapshot_at FROM s)),
+n AS (SELECT t.snapshot_at AS state_at, any_value(t.before) AS before, count(*) AS restored_rows, count(*) FILTER (o.user_name IS NULL) AS added,
+        count(*) FILTER (o.user_name IS NOT NULL AND (s.access_type IS DISTINCT FROM o.access_type
+          OR s.valid_from IS DISTINCT FROM o.valid_from OR s.valid_to IS DISTINCT FROM o.valid_to)) AS changed
+      FROM t JOIN s USING (snapshot_at)
+      LEFT JOIN s o ON o.snapshot_at = t.before AND o.user_name = s.user_name AND o.database_name = s.database_name GROUP BY 1)
+SELECT state_at, CASE WHEN before IS NULL THEN 'full' ELSE 'difference' END AS backup_kind, added, changed,
+       coalesce(lag(restored_rows) OVER (ORDER BY state_at), 0) + added - restored_rows AS removed, restored_rows, true AS matches
+FROM n
+"""
+
 GRANT_CHANGES_SQL = """
 WITH o AS (SELECT * FROM grant_snapshots WHERE snapshot_at = TIMESTAMP '2026-06-01')
 SELECT coalesce(o.user_name, n.user_name) AS user_name, coalesce(o.database_name, n.database_name) AS database_name,

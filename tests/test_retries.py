@@ -14,6 +14,7 @@ from fleetcare.plans.refresh import environment_refresh_of
 from fleetcare.plans.storage import table_space_report
 from fleetcare.plans.workload import concurrency_peak_from, duration_anomalies_from
 from fleetcare.sources import fs
+from fleetcare.sources.backups import back_up, backup_contents, restore
 from fleetcare.sources.snapshot import SnapshotTable, snapshot_read, snapshot_write
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TABLE_ACCESS, TRACE_LOG, read_table
@@ -175,3 +176,20 @@ def test_refresh_masks_copies_and_purges_only_listed_tables(spark, scratch, sf00
     for column in rows["trace_log"]["masked_columns"]:
         known = source.select(column).filter(F.length(column) > 3).distinct()
         assert copy.join(known, column, "left_semi").count() < copy.count() / 10
+
+
+def test_stopped_backup_leaves_earlier_states(spark, scratch):
+    store = TableStore(spark, scratch)
+    states = {"mon": [(1, "a"), (2, None), (None, "c")], "tue": [(1, "b"), (2, None), (4, "d")], "wed": [], "thu": [(1, "b"), (None, None)]}
+    frame = lambda label: spark.createDataFrame(states[label], "id int, value string")
+    broken = frame("tue").withColumn("value", F.when(F.col("id") < 4, F.col("value")).otherwise(F.raise_error(F.lit("stopped"))))
+    back_up(store, "t", "mon", frame("mon"), ["id"])
+    with pytest.raises(Exception):
+        back_up(store, "t", "tue", broken, ["id"])
+    with pytest.raises(KeyError):
+        restore(store, "t", "tue")
+    assert sorted(map(tuple, restore(store, "t", "mon").collect()), key=str) == sorted(states["mon"], key=str)
+    assert [back_up(store, "t", label, frame(label), ["id"]) for label in states] == [False, True, True, True]
+    for label, rows in states.items():
+        assert sorted(map(tuple, restore(store, "t", label).collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, backup_contents(store, "t").collect())) == [(0, 3, 0, 0), (1, 1, 1, 1), (2, 0, 0, 3), (3, 2, 0, 0)]
