@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetcare.plans import access, catalog, fleet, grants, masking, storage, workload
+from fleetcare.plans import access, catalog, fleet, grants, masking, storage, upkeep, workload
 
 REPORTS = {
     "access_usage": access.access_usage,
@@ -21,6 +21,9 @@ REPORTS = {
     "purge_targets": catalog.purge_targets,
     "schema_diff": catalog.schema_diff,
     "object_dependency_edges": catalog.object_dependency_edges,
+    "column_usage": catalog.column_usage,
+    "upkeep_effect": upkeep.upkeep_effect,
+    "storage_reconciliation": upkeep.storage_reconciliation,
     "retention_rule_check": catalog.retention_rule_check,
     "unregistered_databases": fleet.unregistered_databases,
     "fleet_reconciliation": fleet.fleet_reconciliation,
