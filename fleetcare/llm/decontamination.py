@@ -9,6 +9,8 @@ numbers of a question often count different things, and a copy may change only o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ ENOUGH_WINDOWS = 4  # matched windows that make a leak whatever their values
 ENOUGH_SHARE = 0.5  # share of an item's windows that does so too, if it is two windows at least
 CONSISTENT = 0.5  # how consistently values must map if the match rests on placeholders
 SHORTEST = 3  # words of the shortest item whose verbatim copy is a leak
-FILTER_WORDS = 1 << 13  # 64-bit words of the filter on window hashes
+FILTER_WORDS = 1 << 16  # most 64-bit words of the filter on windows (512 KB)
 #: Units of measure that follow a number.
 UNITS = "km|m|cm|mm|kg|g|mg|lb|oz|l|ml|s|ms|min|h|mph|kmh|usd|eur|gbp|dollars?|euros?|pounds?|cents?|miles?|feet|inches|meters?|metres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?"
 NUMBER, NAME, UNIT = MARKS = "\x01\x02\x03"  # each stands before the value it marks
@@ -52,23 +54,37 @@ def literal(marked: Column) -> Column:
     return F.translate(marked, MARKS, "")
 
 
-def windows_of(text: Column, sizes: list[int]) -> Column:
-    """Place and hash of all windows of so many words each."""
-    windows = lambda words, n: F.when(F.size(words) >= n, F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.struct(i.alias("pos"), F.xxhash64(F.slice(words, i + 1, n)).alias("hash"))))
-    none = F.array().cast("array<struct<pos:int,hash:bigint>>")
+def windows_of(text: Column, sizes: list[int], likely: Callable[[Column], Column] | None = None) -> Column:
+    """Place, hash and ``ends`` of all windows of so many words each. ``ends`` mixes the hashes of the
+    first and the last word. If ``likely`` is given, only windows whose ``ends`` and hash pass it."""
+    none = F.array().cast("array<struct<pos:int,ends:bigint,hash:bigint>>")
+
+    def windows(words: Column, n: int) -> Column:
+        ends = lambda i: F.shiftleft(F.get(words, i), 1).bitwiseXOR(F.get(words, i + (n - 1)))
+        places = F.sequence(F.lit(0), F.size(words) - n)
+        # Most windows fall out by their ends, before their words are copied and hashed.
+        places = F.filter(places, lambda i: likely(ends(i))) if likely else places
+        found = F.transform(places, lambda i: F.struct(i.alias("pos"), ends(i).alias("ends"), F.xxhash64(F.slice(words, i + 1, n)).alias("hash")))
+        return F.when(F.size(words) >= n, F.filter(found, lambda w: likely(w["hash"])) if likely else found)
+
     words = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
     return let(words, lambda words: F.concat(*[F.coalesce(windows(words, n), none) for n in sizes]))
 
 
-def window_filter(hashes: DataFrame) -> Column:
-    """The benchmark's window hashes as an array of bits. It is of fixed size, whatever the
-    benchmark's, and only spares the join windows that can't match."""
-    place = F.pmod(F.col("hash"), F.lit(64 * FILTER_WORDS))
-    rows = hashes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {64 * FILTER_WORDS}) & 63 as int))")).alias("bits")).collect()
-    bits = np.zeros(FILTER_WORDS, np.int64)
-    for r in rows:
+def window_filter(asked: DataFrame) -> Callable[[Column], Column]:
+    """A test that all hashes and ends of the benchmark's windows pass, and few other numbers: their
+    places in an array of bits. The array grows with the benchmark up to ``FILTER_WORDS``; beyond that
+    it lets more windows through to the join, which alone decides."""
+    windows = asked.select("hash", "ends").distinct()
+    size = min(max(1 << windows.count().bit_length(), 1 << 13), FILTER_WORDS)
+    word = lambda number: F.shiftright(number, 6).bitwiseAND(F.lit(size - 1)).cast("int")
+    bit = lambda number: number.bitwiseAND(F.lit(63)).cast("int")
+    numbers = windows.select(F.explode(F.array("hash", "ends")).alias("number"))
+    bits = np.zeros(size, np.int64)
+    for r in numbers.groupBy(word(F.col("number")).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("number")))).alias("bits")).collect():
         bits[r["word"]] = r["bits"]
-    return F.lit(bits)
+    array = F.lit(bits)
+    return lambda number: F.getbit(F.get(array, word(number)), bit(number)) == 1
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -92,16 +108,14 @@ def match_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: st
     windows = lambda text: F.coalesce(*[F.when(F.col("size") == n, windows_of(text, [n])) for n in sizes])
     words_at = lambda text: F.slice(F.split(text, " "), F.col("w.pos") + 1, F.col("size"))
     entries = lambda kind, text: items.select("item_id", "marked", "size", F.explode(windows(text)).alias("w")).select(
-        "item_id", F.col("w.pos").alias("item_pos"), F.col("w.hash").alias("hash"), words_at(literal(F.col("marked"))).alias("item_words"),
+        "item_id", F.col("w.pos").alias("item_pos"), F.col("w.hash").alias("hash"), F.col("w.ends").alias("ends"), words_at(literal(F.col("marked"))).alias("item_words"),
         F.transform(words_at(F.col("marked")), lambda w: w.rlike(r"^[\x01-\x03]")).alias("item_slots"),
     ).filter(kind)
     asked = entries(F.size(F.filter("item_slots", lambda slot: ~slot)) >= LEAST_WORDS, template(F.col("marked"))).union(entries(F.lit(True), literal(F.col("marked")))).distinct()
-    bits = window_filter(asked.select("hash"))
-    place = lambda h: F.pmod(h, F.lit(64 * FILTER_WORDS))
-    maybe = lambda h: F.getbit(F.get(bits, F.shiftright(place(h), 6).cast("int")), place(h).bitwiseAND(F.lit(63)).cast("int")) == 1
+    likely = window_filter(asked)
     texts = docs.select(F.col(id_col).alias("doc"), marked_words(F.col(text_col)).alias("marked"))
     # Without marks, both kinds of windows are the same.
-    found = lambda text: F.filter(windows_of(text, sizes), lambda w: maybe(w["hash"]))
+    found = lambda text: windows_of(text, sizes, likely)
     marked = F.col("marked")
     both = F.when(marked.rlike(r"[\x01-\x03]"), F.concat(found(template(marked)), found(literal(marked)))).otherwise(found(marked))
     hits = (
@@ -112,7 +126,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: st
         .filter(F.col("w.hash").isNotNull())
         .select("doc", F.col("w.pos").alias("pos"), F.col("w.hash").alias("hash"), F.slice("words", F.col("w.pos") + 1, WINDOW).alias("doc_words"))
     )
-    matched = hits.join(asked, "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
+    matched = hits.join(asked.drop("ends"), "hash").withColumn("shift", F.col("pos") - F.col("item_pos"))
     same = F.size(F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"] == p["doc_words"]))
     aligned = F.filter(F.arrays_zip("item_words", "doc_words", "item_slots"), lambda p: p["item_slots"])
     values = F.transform(aligned, lambda p: F.struct(p["item_words"].alias("item"), p["doc_words"].alias("doc")))

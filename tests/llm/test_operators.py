@@ -192,6 +192,15 @@ def test_leaks_whose_equal_numbers_become_different_ones(spark):
     assert [(r["share"], r["exact"], r["consistent"]) for r in found] == [(1.0, False, 0.5)]
 
 
+def test_leaks_that_begin_with_another_name(spark):
+    question = "Anna has 5 apples and gives 2 of them to her little brother. How many apples are left in the end?"
+    docs = spark.createDataFrame([(1, question.replace("Anna", "Maria").replace("5", "6").replace("2", "3"))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert [(r["n_windows"] >= decontamination.ENOUGH_WINDOWS, r["exact"], r["consistent"]) for r in found] == [(True, False, 1.0)]
+    assert decontamination.drop_leaks(docs, benchmark).count() == 0
+
+
 def test_leaks_tell_how_consistently_values_map(spark):
     question = "how many fruits are in the bowl if we put 3 apples and 4 pears there for young Anna"
     texts = {1: question, 2: question.replace("3", "8").replace("4", "9").replace("Anna", "Maria"), 3: question.replace("3", "5").replace("4", "5")}
