@@ -30,28 +30,29 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def merge_by_key(store: TableStore, table: str, batch: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose key occurs in ``batch`` by the batch's rows (a
-    merge; replaying the same batch gives the same table). The batch is read twice, so it is
-    kept for the time of the merge and its stateful work runs once."""
-    batch = batch.persist()
-    try:
-        _merge(store, table, batch, keys)
-    finally:
-        batch.unpersist()
-
-
-def _merge(store: TableStore, table: str, batch: DataFrame, keys: list[str]) -> None:
-    if not store.exists(table):
-        store.replace(table, batch)
-        return
-    old = store.read(table)
-    cond = None
-    for k in keys:
-        c = old[k].eqNullSafe(batch[k])
-        cond = c if cond is None else cond & c
-    kept = old.join(batch.select(*keys), cond, "left_anti")
-    store.replace(table, kept.unionByName(batch.select(*old.columns)))
+CHANGE = "change_number"
+
+
+def add_changes(store: TableStore, table: str, batch: DataFrame) -> None:
+    """Store the groups that a batch changed beside the earlier ones, under the next change number. What
+    is stored already is neither read nor written, so a batch costs what it changed, not what the
+    table holds. A replayed batch adds the same groups again, which reads the same."""
+    number = store.properties(table).get("changes", 0) + 1
+    store.append(table, batch.withColumn(CHANGE, F.lit(number).cast("long")), {"changes": number})
+
+
+def newest_groups(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """Each group of a table kept by ``add_changes`` as its newest change left it."""
+    stored = store.read(table)
+    values = [c for c in stored.columns if c not in (*keys, CHANGE)]
+    return stored.groupBy(*keys).agg(F.max_by(F.struct(*values), CHANGE).alias("newest")).select(*keys, "newest.*")
+
+
+def settle_changes(store: TableStore, table: str, keys: list[str]) -> None:
+    """Rewrite such a table with its newest groups alone. Run it now and then between runs of the
+    stream, so that reading does not slow down with the number of batches."""
+    number = store.properties(table).get("changes", 0)
+    store.replace(table, newest_groups(store, table, keys).withColumn(CHANGE, F.lit(number).cast("long")))
 
 
 # ---------------------------------------------------------------- trace ingest
@@ -85,8 +86,8 @@ def run_trace_hourly(spark: SparkSession, source: DataFrame, checkpoint: str, st
 
     The event time is start_time; rows up to ``late`` behind the newest start seen still
     count in their own hour. Copies are dropped with a watermarked deduplication (a copy has
-    the same trace_id and start_time), and each batch's updated windows are merged into the
-    result table by key."""
+    the same trace_id and start_time), and each batch's updated windows are added to the
+    result table, whose newest row per key counts."""
     ev = source.withColumn("__ev", F.col("start_time").cast("timestamp")).withWatermark("__ev", late)
     agg = (
         ev.dropDuplicates(["trace_id", "__ev"])
@@ -96,11 +97,11 @@ def run_trace_hourly(spark: SparkSession, source: DataFrame, checkpoint: str, st
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(store, "trace_hourly", batch, HOURLY_KEYS)
+        add_changes(store, "trace_hourly", batch)
 
     q = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _drain(q)
-    return store.read("trace_hourly")
+    return newest_groups(store, "trace_hourly", HOURLY_KEYS)
 
 
 def trace_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,11 +127,11 @@ def run_access_usage(spark: SparkSession, source: DataFrame, checkpoint: str, st
     agg = a.groupBy(*ACCESS_KEYS).agg(*counts, F.count(F.lit(1)).alias("total"), *lasts)
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(store, "access_usage", batch, ACCESS_KEYS)
+        add_changes(store, "access_usage", batch)
 
     q = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _drain(q)
-    return store.read("access_usage")
+    return newest_groups(store, "access_usage", ACCESS_KEYS)
 
 
 def access_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def access_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary_upsert(spark: SparkSession, source: DataFrame, checkpoint: str, store: TableStore) -> DataFrame:
     """The daily execution summary, kept current from the trace stream. The stream keeps
     additive sums per group (so late rows update their own day's group) and each batch's
-    updated groups are merged into the stored sums; means are derived on read."""
+    updated groups are added to the stored sums; means are derived on read."""
     ex = source.dropDuplicates(["trace_id"]).withColumn("log_date", F.to_date("start_time"))
     agg = ex.groupBy(*SUMMARY_KEYS).agg(
         F.sum("duration_us").alias("s_duration"), F.count("duration_us").alias("n_duration"),
@@ -155,11 +156,11 @@ def run_summary_upsert(spark: SparkSession, source: DataFrame, checkpoint: str,
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(store, "execution_summary_sums", batch, SUMMARY_KEYS)
+        add_changes(store, "execution_summary_sums", batch)
 
     q = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _drain(q)
-    return summary_from_sums(store.read("execution_summary_sums"))
+    return summary_from_sums(newest_groups(store, "execution_summary_sums", SUMMARY_KEYS))
 
 
 def execution_summary_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetcare.sources.backups import back_up, backup_contents, restore
 from fleetcare.sources.snapshot import SnapshotTable, snapshot_read, snapshot_write
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TABLE_ACCESS, TRACE_LOG, read_table
-from fleetcare.streaming.jobs import merge_by_key, run_access_usage, run_summary_upsert, run_trace_hourly, run_trace_ingest, stream_table
+from fleetcare.streaming.jobs import add_changes, run_access_usage, run_summary_upsert, run_trace_hourly, run_trace_ingest, stream_table
 
 
 def failing(spark):
@@ -30,11 +30,11 @@ def ids(df):
     return sorted(r[0] for r in df.select("id").collect())
 
 
-@pytest.mark.parametrize("change", ["replace", "append", "merge"])
+@pytest.mark.parametrize("change", ["replace", "append", "changes"])
 def test_store_write_can_be_retried(spark, scratch, change):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(1))
-    write = {"replace": store.replace, "append": store.append, "merge": lambda name, df: merge_by_key(store, name, df, ["id"])}[change]
+    write = {"replace": store.replace, "append": store.append, "changes": lambda name, df: add_changes(store, name, df)}[change]
     with pytest.raises(Exception):
         write("t", failing(spark))
     assert ids(store.read("t")) == [0]

@@ -9,7 +9,7 @@ from fleetcare.plans.access import access_usage_from
 from fleetcare.plans.workload import execution_summary_from
 from fleetcare.sources.store import TableStore
 from fleetcare.sources.tables import TABLE_ACCESS, TRACE_LOG, read_table
-from fleetcare.streaming.jobs import run_access_usage, run_summary_upsert, run_trace_hourly, run_trace_ingest, stream_table
+from fleetcare.streaming.jobs import add_changes, newest_groups, run_access_usage, run_summary_upsert, run_trace_hourly, run_trace_ingest, settle_changes, stream_table
 
 
 def _arrive(df, folder, name, part):
@@ -82,3 +82,18 @@ def test_hourly_stream_across_runs_matches_batch_result(spark, scratch, sf001):
         F.count(F.lit(1)).alias("executions"), F.sum("cpu_ms").alias("cpu_ms"), F.max("duration_us").alias("max_duration_us")
     )
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_changed_groups_are_added_and_the_newest_counts(spark, scratch):
+    store, batch = TableStore(spark, scratch), lambda *rows: spark.createDataFrame(list(rows), "k string, n long")
+    add_changes(store, "t", batch(("a", 1), (None, 1)))
+    first = store.state("t").batches
+    for _ in range(2):  # the second time is a replay
+        add_changes(store, "t", batch(("a", None), ("b", 2)))
+    assert store.state("t").batches[:1] == first
+    want = [("a", None), ("b", 2), (None, 1)]
+    assert _rows(newest_groups(store, "t", ["k"]), ["k", "n"]) == sorted(want, key=repr)
+    settle_changes(store, "t", ["k"])
+    assert len(store.state("t").batches) == 1 and store.read("t").count() == 3
+    add_changes(store, "t", batch(("b", 3)))
+    assert _rows(newest_groups(store, "t", ["k"]), ["k", "n"]) == sorted([("a", None), ("b", 3), (None, 1)], key=repr)
