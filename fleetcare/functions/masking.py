@@ -2,12 +2,19 @@
 
 With a key k, every mask is a pure function of (k, value): equal inputs give equal outputs in
 every table and run, so masked keys still join. Length, letter case, digit positions,
-punctuation, sign and digit count stay visible. NULL stays NULL. All masks are built-in
-Spark expressions (SHA-256 via ``sha2``), so they run inside generated code with no Python.
+punctuation, sign and digit count stay visible. NULL stays NULL. Masks of numbers are built-in
+Spark expressions (SHA-256 via ``sha2``); texts are masked in Arrow batches.
 """
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+from collections.abc import Callable
+from itertools import accumulate, compress
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,56 +28,71 @@ def hash60(text: Column) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
-def mask_prefix(c: str | Column, key: str) -> Column:
-    """The per-value part of every character's hash input: k:SHA-256(value):"""
-    return F.concat(F.lit(f"{key}:"), F.sha2(_col(c), 256), F.lit(":"))
-
-
-def _mask_char(ch: Column, r: Column) -> Column:
-    upper = F.chr(F.lit(65) + F.pmod(r, F.lit(26)))
-    lower_ = F.chr(F.lit(97) + F.pmod(r, F.lit(26)))
-    digit = F.chr(F.lit(48) + F.pmod(r, F.lit(10)))
-    return (
-        F.when((ch >= "a") & (ch <= "z"), lower_)
-        .when((ch >= "A") & (ch <= "Z"), upper)
-        .when((ch >= "0") & (ch <= "9"), digit)
-        .when(ch < "\u0080", ch)
-        .when(ch.rlike(r"^\p{Lu}$"), upper)
-        .when(ch.rlike(r"^\p{L}$"), lower_)
-        .otherwise(ch)
-    )
-
-
-def mask_text(c: str | Column, key: str, prefix: Column | None = None) -> Column:
+MASKED_AT_ONCE = 1 << 16  # bytes of text whose characters are classified and replaced together
+
+
+def _text_masker(key: str) -> Callable[[pa.Array], pa.Array]:
+    """The function that masks an array of texts. It needs nothing else of this package, so the
+    executors can run it without having the package installed."""
+
+    def drawn_from(code: int) -> int:
+        """The first of the characters that may replace a character, 0 if it stays."""
+        kind = unicodedata.category(chr(code))
+        return ord("0") if 48 <= code <= 57 else ord("A") if kind == "Lu" else ord("a") if kind[0] == "L" else 0
+
+    def mask_some(values: list[bytes]) -> list[str]:
+        texts = [v.decode("utf-8", "replace") for v in values]
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").copy()
+        seen = np.flatnonzero(np.bincount(codes))
+        first = np.zeros(codes.max(initial=0) + 1, "u8")
+        first[seen] = [drawn_from(c) for c in seen.tolist()]
+        first = first[codes]
+        replaced = first > 0
+        flags, places = replaced.tobytes(), [b"%d" % i for i in range(1, max(map(len, texts)) + 1)]
+        digests, start = bytearray(), 0
+        for value, text in zip(values, texts):
+            # What all characters of a value have in common is hashed once.
+            copy = hashlib.sha256(f"{key}:{hashlib.sha256(value).hexdigest()}:".encode()).copy
+            for place in compress(places, flags[start:start + len(text)]):
+                h = copy()
+                h.update(place)
+                digests += h.digest()
+            start += len(text)
+        drawn, first = np.frombuffer(digests, ">u8")[::4] >> 4, first[replaced]
+        codes[replaced] = first + drawn % np.where(first == ord("0"), 10, 26).astype("u8")
+        masked, ends = codes.tobytes().decode("utf-32-le"), list(accumulate(map(len, texts)))
+        return [masked[i:j] for i, j in zip([0, *ends], ends)]
+
+    def mask(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        masked, some, size = [], [], 0
+        for value in distinct.dictionary.cast(pa.large_binary()):
+            some.append(value.as_py())
+            size += len(some[-1])
+            if size >= MASKED_AT_ONCE:
+                masked += mask_some(some)
+                some, size = [], 0
+        if some:
+            masked += mask_some(some)
+        return pa.array(masked, texts.type).take(distinct.indices)
+
+    return mask
+
+
+def mask_text(c: str | Column, key: str) -> Column:
     """Mask each character of a text: an upper-case letter becomes a random upper-case ASCII
     letter, any other letter (caseless ones included) a lower-case one, an ASCII digit a
     digit; everything else stays. Character i draws from SHA-256(k:D:i), where D is the
     value's own SHA-256.
 
-    The prefix k:D: is hashed once per value, never per character: either ``prefix`` names a
-    column that already holds ``mask_prefix(c, key)`` (see ``mask_texts``), or the prefix is
-    zipped with the characters. ASCII characters are classified by range comparisons and only
-    other characters fall back to Unicode category checks."""
-    v = _col(c)
-    chars = F.regexp_extract_all(v, F.lit(r"(?s)."), 0)
-    if prefix is not None:
-        masked = F.transform(chars, lambda ch, i: _mask_char(ch, hash60(F.concat(prefix, (i + 1).cast("string")))))
-    else:
-        p = mask_prefix(v, key)
-        pairs = F.arrays_zip(chars.alias("ch"), F.array_repeat(p, F.size(chars)).alias("p"))
-        masked = F.transform(pairs, lambda x, i: _mask_char(x["ch"], hash60(F.concat(x["p"], (i + 1).cast("string")))))
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(masked, ""))
+    These hashes, one for each letter and digit, are nearly all of the work. They are computed on
+    Arrow batches, where k:D: is hashed once for a value and a value once for a batch."""
+    return F.arrow_udf(_text_masker(key), "string")(_col(c))
 
 
 def mask_texts(df: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """``df`` with each of ``columns`` replaced by its ``mask_text``. The per-value prefixes
-    are computed in a projection of their own, so the per-character function reads them as
-    plain columns instead of carrying a copy next to every character."""
-    if not columns:
-        return df
-    pre = {c: f"__mask_prefix_{i}" for i, c in enumerate(columns)}
-    df = df.select("*", *[mask_prefix(c, key).alias(p) for c, p in pre.items()])
-    return df.withColumns({c: mask_text(c, key, prefix=F.col(p)) for c, p in pre.items()}).drop(*pre.values())
+    """``df`` with each of ``columns`` replaced by its ``mask_text``."""
+    return df.withColumns({c: mask_text(c, key) for c in columns}) if columns else df
 
 
 LONG_MAX = 9_223_372_036_854_775_807

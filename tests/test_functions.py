@@ -75,6 +75,14 @@ def test_mask_texts_matches_the_column_mask(spark):
     assert mask_texts(df, ["a", "b"], "k").columns == ["a", "b"]
 
 
+def test_mask_text_of_long_and_repeated_values(spark):
+    # Made-up values for the test: longer than what is masked at once, repeated, and empty ones only.
+    vals = ["SELECT 'Ünï 中' -- 42\n" * 5000, "x1", None, "x1", "", "Y2" * 40000, "x1"]
+    for part in (vals, ["", None, ""], [None]):
+        df = spark.createDataFrame([(v,) for v in part], "v string").coalesce(1)
+        assert [r[0] for r in df.select(mask_text("v", "key: é")).collect()] == [py_mask_text(v, "key: é") for v in part]
+
+
 def test_mask_text_examples_and_laws(spark):
     # Made-up values for the test, including caseless letters, an emoji and punctuation.
     vals = ["Customer#000000000", "Año-Ñ9 中", "", None, "corp\\usr2786", "x😀y", "ÉCOLE 42"]

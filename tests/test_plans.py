@@ -107,6 +107,13 @@ def test_no_pairwise_product_or_row_python(plans, name):
     assert "BatchEvalPython" not in names, name
 
 
+def test_characters_of_texts_are_hashed_in_batches(plans):
+    # One sha2() and conv() expression for each character took twice as long.
+    nodes = plans["mask_text_columns"]
+    assert "ArrowEvalPython" in {n.nodeName() for n in nodes}
+    assert not any("sha2(" in n.toString() for n in nodes)
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_no_window_over_all_rows(plans, name):
     for n in plans[name]:
