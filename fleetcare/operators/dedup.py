login_sessions shuffles and sorts each call once for the running values

Symptom: login_sessions wrote 288 MB and read 351 MB of shuffle for a 0.07 GB trace.
Evidence: every call moved once by trace_id to drop copies, then again by login and hour for the running values. The joins that carry values between hours also lost the sort order, so each running value sorted the calls again.
Fix: copies have the same login and start, so they are dropped in the window by login and hour that the job needs anyway. The carried values, one short row per login and hour, join by hash, which keeps the order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 321 s, shuffle 2.37 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 346 -> 176 MB; at 6 GB of input CPU 1722 -> 943 s, shuffle 13.34 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 546 -> 338 MB; with hot keys, at 1 GB of input CPU 501 -> 344 s, shuffle 2.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 346 -> 176 MB.

@@ -8,20 +8,28 @@ aggregations then combine map-side before their own, much smaller, shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
 
-def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key`` value, keeping only ``columns`` (plus the key) when given."""
+def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None, window: WindowSpec | None = None) -> DataFrame:
+    """One row per ``key`` value, keeping only ``columns`` (plus the key) when given.
+
+    A job that next runs a window over the rows can give it here, ordered by ``key`` last. Copies are
+    neighbours in it, so one shuffle and one sort do for both steps. ``key`` is not null then, and
+    no partition of the window may hold a large share of the rows."""
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.dropDuplicates([key])
+    if window is None:
+        return df.dropDuplicates([key])
+    previous = F.col("__previous")
+    return df.withColumn("__previous", F.lag(key).over(window)).filter(previous.isNull() | ~previous.eqNullSafe(F.col(key))).drop("__previous")
 
 
-def executions(trace: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def executions(trace: DataFrame, columns: list[str] | None = None, window: WindowSpec | None = None) -> DataFrame:
     """Distinct traced executions (one row per trace_id)."""
-    return distinct_by(trace, "trace_id", columns)
+    return distinct_by(trace, "trace_id", columns, window)
 
 
 def accesses(access: DataFrame, columns: list[str] | None = None) -> DataFrame:

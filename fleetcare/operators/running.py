@@ -43,10 +43,11 @@ def bucketed_running(
         w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         w = w.rowsBetween(Window.unboundedPreceding, -1 if exclude_current else Window.currentRow)
-    inner = agg(value).over(w)
-    joined = df.join(per_bucket, on=[*keys, b], how="left")
+    # The hash join keeps the order of the rows, so a later window in the same order needs no new sort.
+    # Its table is one short row per bucket.
+    joined = df.withColumn("__inside", agg(value).over(w)).join(per_bucket.hint("shuffle_hash"), on=[*keys, b], how="left")
     if how == "sum":
-        total = F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(inner, F.lit(0))
+        total = F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__inside"), F.lit(0))
     else:
-        total = F.greatest(F.col("__before"), inner)
-    return joined.withColumn(out, total).drop(b, "__before")
+        total = F.greatest(F.col("__before"), F.col("__inside"))
+    return joined.withColumn(out, total).drop(b, "__before", "__inside")

@@ -412,13 +412,16 @@ def login_sessions_from(trace: DataFrame, idle_minutes: int = 30) -> DataFrame:
     Because every call ends no earlier than it starts, the latest activity end of the current
     session equals the latest of all earlier calls of the login; a two-level running maximum
     (per login and hour, earlier hours carried in) gives it without a per-login task, and a
-    second two-level running sum numbers the sessions."""
-    ex = executions(trace, ["trace_id", "login_name", "database_name", "start_time", "end_time"])
-    ex = ex.withColumn("login_name", lower("login_name")).withColumn(
-        "__end", F.greatest(F.coalesce("end_time", "start_time"), F.col("start_time"))
+    second two-level running sum numbers the sessions.
+
+    Copies of a call have its login and start, so they are dropped in the same login and hour
+    that the running values are taken over, without a shuffle of their own."""
+    calls = trace.select(
+        "trace_id", lower("login_name").alias("login_name"), "database_name", "start_time",
+        F.greatest(F.coalesce("end_time", "start_time"), F.col("start_time")).alias("__end"), hour_start("start_time").alias("__hour"),
     )
-    order = [F.col("start_time"), F.col("trace_id")]
-    bucket = hour_start("start_time")
+    order, bucket = [F.col("start_time"), F.col("trace_id")], F.col("__hour")
+    ex = executions(calls, window=Window.partitionBy("login_name", "__hour").orderBy(*order))
     ex = bucketed_running(ex, ["login_name"], bucket, order, "__end", "__prev_end", how="max", frame="rows", exclude_current=True)
     gap = F.expr(f"INTERVAL {idle_minutes} MINUTES")
     ex = ex.withColumn(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.operators.binpack import first_fit_decreasing
 from fleetcare.operators.constraints import conform, foreign_key_orphans, primary_key_violations_of
+from fleetcare.operators.dedup import distinct_by
 from fleetcare.operators.identity import assign_identity, high_water
 from fleetcare.operators.partitions import partitions_for
 from fleetcare.operators.ranks import nearest_rank
@@ -49,6 +50,15 @@ def test_bucketed_running_equals_plain_window(spark):
     assert sorted((r["k"], r["t"], r["v"], r["m"]) for r in got_m.collect()) == expect_m
 
 
+def test_copies_are_dropped_in_a_given_window(spark):
+    rows = [(1, "a", 5), (2, "a", 5), (1, "a", 5), (3, None, None), (3, None, None), (3, None, None), (4, "b", None), (2, "a", 5)]
+    df = spark.createDataFrame(rows, "id long, k string, t long").repartition(3)
+    window = Window.partitionBy("k").orderBy("t", "id")
+    for data in (df, df.limit(0)):
+        want = sorted(map(tuple, distinct_by(data, "id").collect()))
+        assert sorted(map(tuple, distinct_by(data, "id", window=window).collect())) == want
+
+
 def test_assign_identity_dense_unique_ordered(spark):
     rows = [(i, (i * 7919) % 1000) for i in range(500)]
     df = spark.createDataFrame(rows, "id0 long, t long").repartition(7)

@@ -107,6 +107,14 @@ def test_no_pairwise_product_or_row_python(plans, name):
     assert "BatchEvalPython" not in names, name
 
 
+def test_sessions_shuffle_and_sort_their_calls_once(plans):
+    # Dropping copies by id first moved every call a second time, and each running value sorted them again.
+    nodes = plans["login_sessions"]
+    assert not any("hashpartitioning(trace_id" in n.simpleString(100) for n in nodes if n.nodeName() == "Exchange")
+    joins = [n for n in nodes if n.nodeName().endswith("Join")]
+    assert joins and not any(below.nodeName() == "Sort" for n in joins for below in _seq(n.children()))
+
+
 def test_characters_of_texts_are_hashed_in_batches(plans):
     # One sha2() and conv() expression for each character took twice as long.
     nodes = plans["mask_text_columns"]
