monitoring_rebuild shuffles executions once for their details and once for their summary

Symptom: monitoring_rebuild wrote 543 MB of shuffle for 0.08 GB of input.
Evidence: 512 MB of it came from the execution details and summary. Both moved all calls by trace_id to drop copies, then moved nearly as many rows again by group, as most groups are small.
Fix: ordinary groups are dealt out whole, and their copies are dropped where they are summed up. A first pass over hashed keys finds the few very large groups; these keep the two steps, so no task has to hold one. The details take their totals over the sorted rows instead of tables of statement texts in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 730 s, shuffle 5.38 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 436 MB; at 6 GB of input CPU 3074 -> 2301 s, shuffle 32.43 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 8.72 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 780 -> 815 s, shuffle 5.38 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 386 -> 436 MB.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+LARGE_ROWS, LARGE_SHARE = 10_000, 0.00001
+
 
 def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None, window: WindowSpec | None = None) -> DataFrame:
     """One row per ``key`` value, keeping only ``columns`` (plus the key) when given.
@@ -27,6 +29,21 @@ def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None, windo
     return df.withColumn("__previous", F.lag(key).over(window)).filter(previous.isNull() | ~previous.eqNullSafe(F.col(key))).drop("__previous")
 
 
+def by_group_size(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in ordinary groups of ``keys``, and the rows in very large ones.
+
+    An ordinary group can be dealt out whole, so that one shuffle does for dropping its copies and for
+    summing it up. Very large groups would fill their tasks: their rows are dealt out by id first.
+    Groups are told apart by a hash, so a small group may at times count as large, which changes no result."""
+    group = F.xxhash64(*keys)
+    sizes = df.groupBy(group.alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
+    total = sizes.select(F.sum("__rows")).scalar()
+    # Each has more than LARGE_SHARE of all rows, so there are at most 1 / LARGE_SHARE of them at any size.
+    large = F.broadcast(sizes.filter((F.col("__rows") > LARGE_ROWS) & (F.col("__rows") > total * F.lit(LARGE_SHARE))).select("__group"))
+    told = df.withColumn("__group", group)
+    return told.join(large, "__group", "left_anti").drop("__group"), told.join(large, "__group", "left_semi").drop("__group")
+
+
 def executions(trace: DataFrame, columns: list[str] | None = None, window: WindowSpec | None = None) -> DataFrame:
     """Distinct traced executions (one row per trace_id)."""
     return distinct_by(trace, "trace_id", columns, window)

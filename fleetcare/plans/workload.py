@@ -1,7 +1,7 @@
 """Workload reports over the statement trace.
 
-Every report first keeps one row per trace_id (copies are identical), shuffling on that
-near-unique key, and then aggregates with map-side combine, so the procedure that carries a
+Most reports first keep one row per trace_id (copies are identical), shuffling on that
+near-unique key, and then aggregate with map-side combine, so the procedure that carries a
 large share of all calls is folded into partial sums before any shuffle on report keys.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetcare.functions.fingerprint import fingerprint
 from fleetcare.functions.names import lower
 from fleetcare.functions.timeparts import day, hour_start, month_start, week_start, weekday
-from fleetcare.operators.dedup import executions
+from fleetcare.operators.dedup import by_group_size, executions
 from fleetcare.operators.ranks import nearest_rank
 from fleetcare.operators.running import bucketed_running
 from fleetcare.operators.trend import arithmetic_sums, ols_from_sums
@@ -36,19 +36,28 @@ DETAIL_KEYS = [
 
 def execution_details_from(trace: DataFrame) -> DataFrame:
     """Repeated statements collapsed by start day and caller: first start, last end, cost
-    totals, mean duration and call count."""
-    ex = executions(trace).withColumn("log_date", day("start_time"))
-    return ex.groupBy(*DETAIL_KEYS).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        (F.sum("duration_us") / 1000.0).alias("duration_ms"),
-        F.avg(F.col("duration_us") / 1000.0).alias("avg_duration_ms"),
-        F.sum("reads").alias("read_count"),
-        F.sum("writes").alias("write_count"),
-        F.sum("cpu_ms").alias("cpu_ms"),
-        F.sum("row_count").alias("row_count"),
-        F.count(F.lit(1)).alias("exec_count"),
-    )
+    totals, mean duration and call count.
+
+    Most statements are long and ran once or a few times. Their copies are dropped and their totals taken over
+    the same sorted rows, so the texts are shuffled once and no table of them is held in memory."""
+    totals = {
+        "start_time": F.min("start_time"),
+        "end_time": F.max("end_time"),
+        "duration_ms": F.sum("duration_us"),
+        "avg_duration_ms": F.avg(F.col("duration_us") / 1000.0),
+        "read_count": F.sum("reads"),
+        "write_count": F.sum("writes"),
+        "cpu_ms": F.sum("cpu_ms"),
+        "row_count": F.sum("row_count"),
+        "exec_count": F.count(F.lit(1)),
+    }
+    ordinary, large = by_group_size(trace.withColumn("log_date", day("start_time")), DETAIL_KEYS)
+    group = Window.partitionBy(*DETAIL_KEYS)
+    each = executions(ordinary, window=group.orderBy("trace_id"))
+    each = each.select(*DETAIL_KEYS, "trace_id", F.min("trace_id").over(group).alias("__first"), *[c.over(group).alias(n) for n, c in totals.items()])
+    few = each.filter(F.col("trace_id").eqNullSafe(F.col("__first"))).drop("trace_id", "__first")
+    many = executions(large).groupBy(*DETAIL_KEYS).agg(*[c.alias(n) for n, c in totals.items()])
+    return few.unionByName(many).withColumn("duration_ms", F.col("duration_ms") / 1000.0)
 
 
 def execution_details_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +71,8 @@ SUMMARY_COLUMNS = SUMMARY_KEYS + [
 
 
 def summary_sums(ex: DataFrame) -> DataFrame:
-    """Additive pieces of the daily summary (sums and non-NULL counts), so that partial
-    results of disjoint executions can be merged exactly."""
-    ex = ex.withColumn("log_date", day("start_time"))
+    """Additive pieces of the daily summary (sums and non-NULL counts) of executions with their
+    ``log_date``, so that partial results of disjoint executions can be merged exactly."""
     return ex.groupBy(*SUMMARY_KEYS).agg(
         F.sum("duration_us").alias("s_duration"), F.count("duration_us").alias("n_duration"),
         F.sum("reads").alias("s_reads"), F.count("reads").alias("n_reads"),
@@ -93,7 +101,9 @@ def summary_from_sums(sums: DataFrame) -> DataFrame:
 def execution_summary_from(trace: DataFrame) -> DataFrame:
     """Daily means of duration, reads, writes and CPU with row and call totals per object,
     application and database, computed from the raw executions."""
-    return summary_from_sums(summary_sums(executions(trace)))
+    ordinary, large = by_group_size(trace.withColumn("log_date", day("start_time")), SUMMARY_KEYS)
+    few = executions(ordinary, window=Window.partitionBy(*SUMMARY_KEYS).orderBy("trace_id"))
+    return summary_from_sums(summary_sums(few).unionByName(summary_sums(executions(large))))
 
 
 def execution_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:

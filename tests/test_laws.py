@@ -6,7 +6,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetcare.operators import dedup
 from fleetcare.plans import catalog, masking, refresh, storage, workload
 from fleetcare.plans.loads import trace_conform_from
 from fleetcare.sources.tables import read_table
@@ -43,6 +45,26 @@ def test_login_sessions_brute_force(spark, sf001, trace_rows):
     assert got == expect
 
 
+def test_ordinary_and_large_groups_give_the_same_summaries(spark, sf001, monkeypatch):
+    # Made-up rows: a statement that ran on and on, one with missing values, and copies of each row.
+    trace = read_table(spark, sf001, "trace_log").dropDuplicates(["trace_id"]).orderBy("trace_id").limit(40)
+    many = trace.limit(1).withColumn("trace_id", F.explode(F.sequence(F.lit(-50).cast("long"), F.lit(-1).cast("long")))).withColumns({"cpu_ms": -F.col("trace_id"), "duration_us": F.lit(5000).cast("long")})
+    empty = ["application", "object_name", "os_user", "end_time", "duration_us", "cpu_ms", "reads", "writes", "row_count"]
+    missing = many.filter(F.col("trace_id") >= -3).withColumn("trace_id", F.col("trace_id") - 100).withColumns({c: F.lit(None).cast(trace.schema[c].dataType) for c in empty})
+    rows = trace.unionByName(many).unionByName(missing)
+    rows = spark.createDataFrame(rows.collect() * 2, trace.schema)
+    for job, groups in ((workload.execution_details_from, workload.DETAIL_KEYS), (workload.execution_summary_from, workload.SUMMARY_KEYS)):
+        got = []
+        for most in (10_000, 5, 0):
+            monkeypatch.setattr(dedup, "LARGE_ROWS", most)
+            got.append(sorted(map(repr, job(rows).collect())))
+        assert got[0] == got[1] == got[2]
+        calls = rows.dropDuplicates(["trace_id"]).withColumn("log_date", F.to_date("start_time"))
+        want = calls.groupBy(*groups).agg(F.count(F.lit(1)), F.sum("row_count"))
+        assert sorted(map(repr, map(tuple, job(rows).select(*groups, "exec_count", "row_count").collect()))) == sorted(map(repr, map(tuple, want.collect())))
+        assert job(rows.limit(0)).count() == 0
+
+
 def test_top_statements_and_regressions_brute_force(spark, sf001, trace_rows):
     agg = defaultdict(lambda: [0, 0])
     for r in trace_rows:

@@ -115,6 +115,16 @@ def test_sessions_shuffle_and_sort_their_calls_once(plans):
     assert joins and not any(below.nodeName() == "Sort" for n in joins for below in _seq(n.children()))
 
 
+@pytest.mark.parametrize("job", [workload.execution_details_report, workload.execution_summary_report])
+def test_ordinary_groups_are_shuffled_once(spark, sf001, job):
+    # The rows were shuffled by id to drop copies and then, hardly fewer, by group.
+    df = job(spark, sf001)
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in ran and "Exchange hashpartitioning(log_date" in ran
+    assert "hashpartitioning(trace_id" not in ran
+
+
 def test_characters_of_texts_are_hashed_in_batches(plans):
     # One sha2() and conv() expression for each character took twice as long.
     nodes = plans["mask_text_columns"]
